@@ -13,9 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embudo.plans import history as hist
+from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
+from embudo.session import work_path
 from embudo.sources import Tables
+from embudo.sources import logs as L
 
 # Default run day of the report jobs: the last day covered by the sample data.
 DEFAULT_AS_OF = dt.date(2026, 2, 28)
@@ -190,3 +194,161 @@ def recent_contacts(spark: SparkSession, root: str) -> DataFrame:
 def broker_followup_worklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily work list with the four follow-up flags."""
     return wl.broker_followup_worklist(Tables(spark, root), _as_date(as_of))
+
+
+# --- job schedules and run history ------------------------------------------------------------
+
+def _attempts(t: Tables) -> DataFrame:
+    return L.attempt_facts(t.task_logs)
+
+
+def calendar_spine(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected logical days of daily and one-off jobs."""
+    return sch.calendar_spine(Tables(spark, root).dag_schedules, _as_date(as_of))
+
+
+def scheduled_run_times(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every firing instant of each job's schedule."""
+    return sch.scheduled_run_times(Tables(spark, root).dag_schedules, _as_date(as_of))
+
+
+def missing_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected daily runs that left no attempt log."""
+    t = Tables(spark, root)
+    return sch.missing_runs(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), _attempts(t))
+
+
+def dag_complete_prefix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Days completed without a break from each job's first day."""
+    t = Tables(spark, root)
+    return sch.dag_complete_prefix(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), _attempts(t))
+
+
+def templated_commands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                       pattern: str = "echo {ds} {file}") -> DataFrame:
+    """A rendered command per logical day and parameter file."""
+    t = Tables(spark, root)
+    return sch.templated_commands(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), t.dag_schedules, pattern)
+
+
+def log_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered lines of every attempt log file."""
+    return L.log_scan(Tables(spark, root).task_logs)
+
+
+def log_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed log records with continuation lines folded in."""
+    return L.log_records(Tables(spark, root).task_logs)
+
+
+def attempt_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Task-log ingestion: writes the attempts table (and the list of rejected files: empty or
+    without a header) and returns the attempts table read back. The table is rebuilt as a whole,
+    so re-running gives the same table."""
+    t = Tables(spark, root)
+    out = out or work_path(spark, "attempt_facts", root)
+    L.attempt_facts(t.task_logs).write.mode("overwrite").parquet(f"{out}/attempts")
+    L.rejected_files(t.task_logs).write.mode("overwrite").parquet(f"{out}/rejected")
+    return spark.read.schema(L.ATTEMPTS_SCHEMA).parquet(f"{out}/attempts")
+
+
+def retry_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, waits and final state per task instance."""
+    return hist.retry_summary(_attempts(Tables(spark, root)))
+
+
+def task_health(spark: SparkSession, root: str) -> DataFrame:
+    """Success rate and duration statistics per task."""
+    return hist.task_health(_attempts(Tables(spark, root)))
+
+
+def failure_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts grouped by exception class and message."""
+    return hist.failure_signatures(L.log_records(Tables(spark, root).task_logs))
+
+
+def upstream_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Upstream states at each attempt start and whether the trigger rule was met."""
+    t = Tables(spark, root)
+    return hist.upstream_audit(_attempts(t), t.dag_tasks)
+
+
+def run_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Peak number of simultaneously active runs per job."""
+    return hist.run_overlap(_attempts(Tables(spark, root)))
+
+
+def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Ancestor-descendant task pairs with shortest path length."""
+    return hist.lineage_closure(Tables(spark, root).dag_tasks)
+
+
+def task_topo_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Execution level and number of descendants per task."""
+    return hist.task_topo_levels(Tables(spark, root).dag_tasks)
+
+
+def sensor_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Poll count, wait and outcome per sensor attempt."""
+    return L.sensor_polls_of(L.attempt_files(Tables(spark, root).task_logs))
+
+
+def file_processing_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Processing passes, import failures and seconds per definition file."""
+    return hist.file_processing_stats(Tables(spark, root).task_logs)
+
+
+def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Final state of every recorded run."""
+    return hist.run_outcomes(_attempts(Tables(spark, root)))
+
+
+def schedule_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Delay between when a scheduled run became due and its first start."""
+    t = Tables(spark, root)
+    return hist.schedule_lag(_attempts(t), t.dag_schedules)
+
+
+def depends_on_past_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Depends-on-past instances started after an unsuccessful previous instance."""
+    t = Tables(spark, root)
+    return hist.depends_on_past_audit(_attempts(t), t.dag_tasks)
+
+
+def dag_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """Longest chain of task durations through each run's task graph."""
+    t = Tables(spark, root)
+    return hist.dag_critical_path(_attempts(t), t.dag_tasks)
+
+
+def log_level_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Record counts per job, day and level."""
+    return hist.log_level_daily(L.log_records(Tables(spark, root).task_logs))
+
+
+def attempt_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts far from their task's typical duration."""
+    return hist.attempt_duration_outliers(_attempts(Tables(spark, root)))
+
+
+def approx_task_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of durations per task."""
+    return hist.approx_task_duration_quantiles(_attempts(Tables(spark, root)))
+
+
+def runs_by_branch(spark: SparkSession, root: str, cutoff=dt.date(2025, 12, 1), before: str = "before",
+                   after: str = "after") -> DataFrame:
+    """Each recorded run routed to one branch by a strict logical-date cutoff."""
+    return hist.runs_by_branch(_attempts(Tables(spark, root)), _as_date(cutoff), before, after)
+
+
+def xcom_handoff(spark: SparkSession, root: str) -> DataFrame:
+    """Last value each upstream task pushed in the same run, per downstream attempt."""
+    t = Tables(spark, root)
+    return hist.xcom_handoff(_attempts(t), t.dag_tasks, t.xcom_values)
+
+
+def upstream_ready_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor-guarded runs split by whether the awaited task succeeded."""
+    t = Tables(spark, root)
+    return hist.upstream_ready_runs(_attempts(t), t.dag_tasks)
