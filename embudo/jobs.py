@@ -12,12 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from embudo.operators import calendar as cal
+from embudo.operators import extend as ext
+from embudo.operators import partitions as parts
+from embudo.plans import insights as ins
 
 from embudo.plans import history as hist
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
-from embudo.session import work_path
+from embudo.session import ensure_checkpoints, work_path
 from embudo.sources import Tables
 from embudo.sources import logs as L
 
@@ -352,3 +358,78 @@ def upstream_ready_runs(spark: SparkSession, root: str) -> DataFrame:
     """Sensor-guarded runs split by whether the awaited task succeeded."""
     t = Tables(spark, root)
     return hist.upstream_ready_runs(_attempts(t), t.dag_tasks)
+
+
+# --- activity loads, publishing, insights and extension points ---------------------------------
+
+def activity_in_hours(spark: SparkSession, root: str, minutes=None, hours=(7,), weekdays=(1,)) -> DataFrame:
+    """Broker activity whose time falls in the given minutes, hours and cron weekdays
+    (0 = Sunday); by default Mondays 07:00-07:59."""
+    return cal.calendar_filter(Tables(spark, root).broker_activity, "date", minutes, hours, weekdays)
+
+
+def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(2025, 1, 1),
+                              to_day=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Loads the activity of days ``from_day``..``to_day`` into a table partitioned by activity
+    day, replacing exactly those days' partitions, and returns the loaded range read back."""
+    lo, hi = _as_date(from_day), _as_date(to_day)
+    out = out or work_path(spark, "activity_daily_partitions", root)
+    a = Tables(spark, root).broker_activity
+    start = F.lit(lo).cast("timestamp_ntz")
+    end = F.lit(hi + dt.timedelta(days=1)).cast("timestamp_ntz")
+    rows = a.where((F.col("date") >= start) & (F.col("date") < end)).withColumn("activity_day", F.to_date("date"))
+    parts.overwrite_partitions(rows, out, "activity_day")
+    return parts.read_partitions(spark.read.schema(rows.schema), out, "activity_day", lo=lo, hi=hi)
+
+
+def scorecard_daily_publish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Scheduled daily run: computes the scorecard for ``as_of`` and publishes it partitioned by
+    day, replacing exactly the days it recomputes; returns those days read back."""
+    t, as_of = Tables(spark, root), _as_date(as_of)
+    out = out or work_path(spark, "scorecard_daily_publish", root)
+    directory, f = sc.funnel(t, as_of)
+    result = wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of)).withColumn(
+        "as_of", F.lit(as_of))
+    ensure_checkpoints(spark)
+    result = result.checkpoint(eager=True)
+    parts.overwrite_partitions(result, out, "date")
+    table = parts.read_partitions(spark.read.schema(result.schema), out, "date", values=result)
+    return table.select("broker_id", "broker", "comercial", "date", "cierres", "puntaje_individual", "categoria",
+                        "tipo_error", *wl.FLAG_COLUMNS, "as_of")
+
+
+def top_active_brokers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The k brokers with the most recent activity rows."""
+    return ins.top_active_brokers(Tables(spark, root).broker_activity, _as_date(as_of), k)
+
+
+def apply_callable(spark: SparkSession, root: str, on_error: str = "column") -> DataFrame:
+    """Runs the strict broker-id parser, a user row function, over the contacts."""
+    contacts = Tables(spark, root).broker_contacts
+    return ext.apply_callable(contacts, ext.parse_broker_id, ["broker_id"], "parsed_id", T.LongType(), on_error)
+
+
+def custom_transform(spark: SparkSession, root: str, name_col: str = "b_mail", prefix: str = "Hello ") -> DataFrame:
+    """The greeting step applied to the broker directory."""
+    return broker_directory(spark, root).transform(ext.greeting_step(name_col, prefix))
+
+
+def approx_distinct_clients_per_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct clients per rep and month."""
+    t = Tables(spark, root)
+    return ins.approx_distinct_clients_per_rep(t.broker_leads, sc.broker_directory(t.broker_activity))
+
+
+def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Least-squares weights of the funnel stages on closings."""
+    return ins.closings_regression(daily_funnel(spark, root, as_of))
+
+
+def attempt_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Failure predictions for task attempts from job, task, operator, hour and history."""
+    return ins.attempt_failure_classifier(_attempts(Tables(spark, root)))
+
+
+def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Broker ids grouped into people through shared e-mails."""
+    return ins.broker_identity_clusters(Tables(spark, root).broker_activity)

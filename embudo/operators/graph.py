@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embudo.session import ensure_checkpoints
+
 MAX_ITERATIONS = 10_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` as a reliable checkpoint, cutting the lineage of the loop."""
+    ensure_checkpoints(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embudo.functions import parse_long_strict
+from embudo.session import ensure_checkpoints
 from embudo.sources import logs as L
 
 INSTANCE = ["dag_id", "run_id", "task_id"]
@@ -307,6 +308,7 @@ def dag_critical_path(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
     runs = attempts.select("dag_id", "run_id").distinct()
     run_nodes = (runs.join(levels, "dag_id").join(dur, ["dag_id", "run_id", "node"], "left")
                  .withColumn("dur", F.coalesce("dur", F.lit(0)).cast("long")))
+    ensure_checkpoints(attempts.sparkSession)
     run_nodes = run_nodes.checkpoint(eager=True)
     top = levels.agg(F.max("level")).first()[0] or 0
     best = run_nodes.where(F.col("level") == 0).select(

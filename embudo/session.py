@@ -9,6 +9,7 @@ folder, read from ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +33,32 @@ def build_session(master: str = "local[*]", app: str = "embudo", conf: dict | No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required for jobs that write)."""
+    """The shared folder for checkpoints and job tables, named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session without it (a notebook, a
+    test) gets a fresh folder of its own in the machine's temporary directory, which is also
+    registered as the context's checkpoint directory.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that checkpoint or write tables need a "
+                           "folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="embudo-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Makes sure ``DataFrame.checkpoint`` has a reliable folder (see :func:`checkpoint_root`)."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
