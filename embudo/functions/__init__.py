@@ -2,7 +2,8 @@
 
 from embudo.functions.columns import (
     day_of, month_start_back, normalise_mail, parse_long_strict, recent_day, recent_since, recent_ts, strip_unicode,
+    utc_instant,
 )
 
 __all__ = ["day_of", "month_start_back", "normalise_mail", "parse_long_strict", "recent_day", "recent_since",
-           "recent_ts", "strip_unicode"]
+           "recent_ts", "strip_unicode", "utc_instant"]

@@ -62,3 +62,9 @@ def parse_long_strict(col: Column, trim: bool = False) -> Column:
     """
     text = strip_unicode(col) if trim else col
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant of a UTC wall-clock ``timestamp_ntz``, whatever the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), wall_clock)
+    return F.timestamp_micros(micros)

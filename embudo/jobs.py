@@ -26,6 +26,7 @@ from embudo.plans import worklist as wl
 from embudo.session import ensure_checkpoints, work_path
 from embudo.sources import Tables
 from embudo.sources import logs as L
+from embudo.streaming import jobs as stj
 
 # Default run day of the report jobs: the last day covered by the sample data.
 DEFAULT_AS_OF = dt.date(2026, 2, 28)
@@ -433,3 +434,39 @@ def attempt_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
 def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Broker ids grouped into people through shared e-mails."""
     return ins.broker_identity_clusters(Tables(spark, root).broker_activity)
+
+
+# --- streams ---------------------------------------------------------------------------------------
+
+def stream_file_arrival(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lands broker activity as it arrives, exactly once across restarts; returns the landing table."""
+    return stj.file_arrival(spark, root, out or work_path(spark, "stream_file_arrival", root))
+
+
+def stream_broker_day_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Continuously maintained activity counts per broker id and day."""
+    return stj.broker_day_counts(spark, root, out or work_path(spark, "stream_broker_day_counts", root))
+
+
+def stream_daily_window(spark: SparkSession, root: str, out: str | None = None, lateness: str = "2 days") -> DataFrame:
+    """Per broker and day counts emitted once the day closes; later rows are dropped."""
+    return stj.daily_window(spark, root, out or work_path(spark, "stream_daily_window", root), lateness)
+
+
+def stream_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Attempt facts parsed from task log files as they arrive."""
+    facts = stj.log_ingest(spark, root, out or work_path(spark, "stream_log_ingest", root))
+    return facts.select("dag_id", "run_id", "task_id", "attempt", "operator", "start_ts", "end_ts", "state",
+                        "exit_code")
+
+
+def stream_failed_attempts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Alert feed of failed or retried attempts with their exception."""
+    return stj.failed_attempts(spark, root, out or work_path(spark, "stream_failed_attempts", root))
+
+
+def stream_readiness_join(spark: SparkSession, root: str, out: str | None = None, max_wait: str = "2 hours",
+                          lookback: str = "1 day") -> DataFrame:
+    """Sensor-guarded attempts released by the awaited upstream success within a time bound."""
+    return stj.readiness_join(spark, root, out or work_path(spark, "stream_readiness_join", root), max_wait,
+                              lookback)

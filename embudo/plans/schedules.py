@@ -7,17 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embudo.functions import utc_instant
 from embudo.operators.calendar import daily_spine, expand_schedules
 from embudo.plans.history import retry_summary
 
 
-def utc_instant(wall_clock: F.Column) -> F.Column:
-    """The instant of a UTC wall-clock ``timestamp_ntz``, whatever the session time zone."""
-    c = wall_clock
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c),
-                            F.lit("UTC"))
-
-
 def calendar_spine(schedules: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected logical days: one per day of a ``@daily`` job's range (an open end stops at the
     day before ``as_of``) with the next day as interval end; one row at the start day for

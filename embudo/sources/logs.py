@@ -11,6 +11,8 @@ and a huge job or run never concentrates in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large log tree already arrives in many input splits and is left alone; a small one (a
     single Parquet row group holding thousands of files) is redistributed so that parsing
     is not serialised in one task."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
@@ -141,8 +145,9 @@ def _instant(stamp: Column) -> Column:
     return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ"))
 
 
-def attempt_facts_of(files: DataFrame) -> DataFrame:
-    """One fact row per attempt file with at least one record (see :func:`attempt_facts`)."""
+def attempt_facts_of(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One fact row per attempt file with at least one record (see :func:`attempt_facts`), plus
+    the ``extra`` columns of ``files``."""
     text = F.col("text")
     stamps = _header_matches(text, "", 0)
     run_rest = F.substring_index(F.col("run_id"), "__", -1)
@@ -158,7 +163,7 @@ def attempt_facts_of(files: DataFrame) -> DataFrame:
         _instant(F.try_element_at(stamps, F.lit(1))).alias("start_ts"),
         _instant(F.try_element_at(stamps, F.lit(-1))).alias("end_ts"),
         _last(text, MARKING, 1).alias("state"),
-        _last(text, EXITED, 1).try_cast("int").alias("exit_code")))
+        _last(text, EXITED, 1).try_cast("int").alias("exit_code"), *extra))
 
 
 def attempt_facts(task_logs: DataFrame) -> DataFrame:
