@@ -1,0 +1,49 @@
+"""The scorecard and work-list jobs agree with their DuckDB statements on the sample data,
+including the odd copy (NULLs, repeated rows, repeated keys)."""
+
+import pytest
+
+from embudo import jobs
+from embudo.plans import scorecard_sql as S
+from tests.conftest import rows
+from tests.oracle import diff, duckdb_rows
+
+REPORT_QUERIES = [
+    "broker_directory", "daily_activity", "daily_leads", "daily_buyer_closings", "daily_agency_closings",
+    "daily_funnel", "team_averages", "broker_conversion", "team_conversion", "weighted_benchmarks", "broker_score",
+    "team_best_score", "performance_tier", "funnel_diagnosis", "scorecard_core", "broker_scorecard",
+    "scorecard_flag_combinations", "scorecard_flag_ranking", "rep_monthly_summary", "followups_due",
+    "followups_trailing_rows", "open_leads_rolling", "postponed_leads_running", "stale_leads", "stale_lead_days",
+    "pending_visits", "recent_contacts", "broker_followup_worklist",
+]
+
+
+@pytest.mark.parametrize("name", REPORT_QUERIES)
+def test_matches_sql(spark, sf001, name):
+    cols, expected = duckdb_rows(sf001, getattr(S, name.upper() + "_SQL"))
+    df = getattr(jobs, name)(spark, sf001)
+    assert df.columns == cols
+    assert diff(expected, rows(df)) == ""
+
+
+@pytest.mark.parametrize("name", ["broker_scorecard", "broker_followup_worklist", "daily_leads", "stale_leads"])
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    cols, expected = duckdb_rows(odd, getattr(S, name.upper() + "_SQL"))
+    assert diff(expected, rows(getattr(jobs, name)(spark, odd))) == ""
+
+
+def test_scorecard_is_ordered_by_id_then_day(spark, sf001):
+    keys = [(r["broker_id"], r["date"]) for r in jobs.broker_scorecard(spark, sf001).select("broker_id", "date")
+            .collect()]
+    nulls = [k for k in keys if k[0] is None]
+    assert keys[:len(nulls)] == nulls
+    rest = keys[len(nulls):]
+    assert rest == sorted(rest)
+    assert sorted(d for _, d in nulls) == [d for _, d in nulls]
+
+
+def test_flags_take_both_values(spark, sf001):
+    s = jobs.broker_scorecard(spark, sf001)
+    for flag in ["broker_por_gestionar", "broker_con_clientes_a_gestionar", "broker_con_visitas_a_gestionar",
+                 "broker_con_gestion"]:
+        assert {r[0] for r in s.select(flag).distinct().collect()} == {0, 1}
