@@ -23,7 +23,7 @@ from embudo.plans import history as hist
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
-from embudo.session import ensure_checkpoints, work_path
+from embudo.session import ensure_checkpoints, materialise, work_path
 from embudo.sources import Tables
 from embudo.sources import logs as L
 from embudo.streaming import jobs as stj
@@ -36,6 +36,16 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def _shared_funnel(t: Tables, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """(directory, funnel) computed once each for jobs that read them from several branches."""
+    directory = materialise(sc.broker_directory(t.broker_activity))
+    f = sc.daily_funnel(sc.daily_activity(t.broker_activity, directory, as_of),
+                        sc.daily_leads(t.broker_leads, directory, as_of),
+                        sc.daily_buyer_closings(t.buyer_closings, as_of),
+                        sc.daily_agency_closings(t.agency_closings, as_of))
+    return directory, materialise(f)
+
+
 # --- scorecard stages ----------------------------------------------------------------------
 
 def broker_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -85,39 +95,43 @@ def team_conversion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return sc.team_conversion(daily_funnel(spark, root, as_of))
 
 
+def _benchmarks(spark: SparkSession, root: str, as_of) -> DataFrame:
+    return sc.weighted_benchmarks(_shared_funnel(Tables(spark, root), _as_date(as_of))[1])
+
+
 def weighted_benchmarks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Funnel rows with broker ratios, team figures and weighted benchmarks."""
-    w = sc.weighted_benchmarks(daily_funnel(spark, root, as_of))
+    w = _benchmarks(spark, root, as_of)
     return w.drop("cierres_buyer", "cieres_inmo")
 
 
 def broker_score(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Individual score per funnel row."""
-    return sc.broker_score(sc.weighted_benchmarks(daily_funnel(spark, root, as_of))).select(
+    return sc.broker_score(_benchmarks(spark, root, as_of)).select(
         "broker", "comercial", "date", "cierres", "puntaje_individual")
 
 
 def team_best_score(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Best individual score per rep over all days."""
-    return sc.team_best_score(sc.broker_score(sc.weighted_benchmarks(daily_funnel(spark, root, as_of))))
+    return sc.team_best_score(sc.broker_score(_benchmarks(spark, root, as_of)))
 
 
 def performance_tier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tier of each funnel row against its team's mean closings."""
-    w = weighted_benchmarks(spark, root, as_of)
+    w = _benchmarks(spark, root, as_of)
     return w.select("broker", "comercial", "date", "cierres", "promedio_cierres_comercial",
                     sc.performance_tier(F.col("cierres"), F.col("promedio_cierres_comercial")).alias("categoria"))
 
 
 def funnel_diagnosis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First weak funnel stage of each row."""
-    w = weighted_benchmarks(spark, root, as_of)
+    w = _benchmarks(spark, root, as_of)
     return w.select("broker", "comercial", "date", sc.funnel_diagnosis().alias("tipo_error"))
 
 
 def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scored funnel rows with team score, tier, diagnosis and broker id."""
-    directory, f = sc.funnel(Tables(spark, root), _as_date(as_of))
+    directory, f = _shared_funnel(Tables(spark, root), _as_date(as_of))
     return sc.scorecard_core(directory, f).select(
         "broker_id", *sc.FUNNEL_COLUMNS, "puntaje_individual", "puntaje_grupal", "categoria", "tipo_error")
 
@@ -125,7 +139,7 @@ def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 def broker_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship daily scorecard: 31 columns ordered by broker id (NULLs first) and day."""
     t, as_of = Tables(spark, root), _as_date(as_of)
-    directory, f = sc.funnel(t, as_of)
+    directory, f = _shared_funnel(t, as_of)
     scored = wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of))
     return scored.orderBy(F.col("broker_id").asc_nulls_first(), F.col("date").asc_nulls_first())
 
@@ -388,7 +402,7 @@ def scorecard_daily_publish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     day, replacing exactly the days it recomputes; returns those days read back."""
     t, as_of = Tables(spark, root), _as_date(as_of)
     out = out or work_path(spark, "scorecard_daily_publish", root)
-    directory, f = sc.funnel(t, as_of)
+    directory, f = _shared_funnel(t, as_of)
     result = wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of)).withColumn(
         "as_of", F.lit(as_of))
     ensure_checkpoints(spark)
@@ -423,7 +437,7 @@ def approx_distinct_clients_per_rep(spark: SparkSession, root: str) -> DataFrame
 
 def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Least-squares weights of the funnel stages on closings."""
-    return ins.closings_regression(daily_funnel(spark, root, as_of))
+    return ins.closings_regression(_shared_funnel(Tables(spark, root), _as_date(as_of))[1])
 
 
 def attempt_failure_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -70,3 +70,15 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """
     tag = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12] if parts else "default"
     return f"{checkpoint_root(spark)}/embudo/{job}/{tag}"
+
+
+def materialise(df):
+    """Computes ``df`` once and stores it as a reliable checkpoint in the shared folder.
+
+    Used for intermediate results that several branches of one job read (each branch would
+    otherwise recompute them from the raw tables, since column pruning makes the branches'
+    plans differ and defeats exchange reuse). The checkpoint also cuts the lineage, so a lost
+    executor recomputes nothing upstream of it.
+    """
+    ensure_checkpoints(df.sparkSession)
+    return df.checkpoint(eager=True)
