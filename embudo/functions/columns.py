@@ -32,6 +32,12 @@ def month_start_back(as_of: dt.date, months: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
+def month_diff(later: Column, earlier: Column) -> Column:
+    """Calendar-month boundaries crossed from ``earlier`` to ``later`` (31 January to 1 April is 3),
+    unlike ``months_between``, which measures fractional months."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
 def recent_since(as_of: dt.date, months: int = 2) -> dt.date:
     """Earliest day counted as recent.
 

@@ -54,6 +54,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def read_log_tree(spark, root: str) -> DataFrame:
+    """Reads a scheduler log tree from storage into (path, body) rows, one per ``.log`` file, with
+    paths relative to ``root``.
+
+    Files are listed recursively rather than through a glob, because run directories contain
+    colons, and each file is read whole so that line order is kept within its row. Spark's
+    file sources produce no rows for zero-length files, so empty files of an on-disk tree are
+    not visible here (a table of the tree keeps them, and the ingestion job reports them).
+    """
+    base = root.rstrip("/").split("://", 1)[-1]
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.log")
+             .text(root, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("body")))
+    # file paths arrive percent-encoded; '+' is protected so that decoding keeps it
+    decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_replace(decoded, r"^.*?\Q" + base + r"\E/", "")
+    return files.select(relative.alias("path"), "body")
+
+
 def text_of(body: Column) -> Column:
     """File text with CR-LF line ends turned into LF and one final LF removed."""
     return F.regexp_replace(F.regexp_replace(body, "\r\n", "\n"), "\n\\z", "")
