@@ -68,23 +68,33 @@ def _activity_counts(df: DataFrame) -> list:
 
 
 def start_broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> StreamingQuery:
-    """Maintains login, visit and offer counts per broker id and activity day. The aggregation
-    state lives in the checkpoint; each micro-batch republishes the full table (complete mode),
-    which makes a replayed batch harmless. Nothing is dropped for lateness."""
+    """Maintains login, visit and offer counts per broker id and activity day; nothing is dropped
+    for lateness. The running totals live in the checkpointed state; each micro-batch appends
+    only the groups it changed (update mode), with their new totals, to ``out/changes`` under its
+    batch id. A replayed batch overwrites its own partition, so the table stays exact."""
     stream = read_stream(spark, root, "broker_activity")
     counts = stream.groupBy("broker_id", F.to_date("date").alias("day")).agg(*_activity_counts(stream))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+        (batch.withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/changes"))
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{out}/_checkpoints/counts"))
     return _run(writer, trigger)
 
 
+def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The latest totals per (broker id, day) from the change table."""
+    changes = spark.read.parquet(f"{out}/changes")
+    latest = changes.groupBy("broker_id", "day").agg(
+        F.max(F.struct("batch_id", "rows", "logueos", "visitas", "ofertas")).alias("c"))
+    return latest.select("broker_id", "day", "c.rows", "c.logueos", "c.visitas", "c.ofertas")
+
+
 def broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> DataFrame:
     _finish(start_broker_day_counts(spark, root, out, trigger), trigger)
-    return spark.read.parquet(f"{out}/counts")
+    return current_counts(spark, out)
 
 
 def start_daily_window(spark: SparkSession, root: str, out: str, lateness: str = "2 days",

@@ -43,7 +43,10 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_dir()}/odd"
+    folder = f"{data_dir()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows sample next to the scale folders")
+    return folder
 
 
 @pytest.fixture()
