@@ -163,25 +163,42 @@ def task_upstreams(tasks: DataFrame) -> DataFrame:
             .distinct())
 
 
+def upstream_states_at_start(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For each attempt start and each distinct upstream task of its job's task: the state of the
+    upstream task's highest attempt (same run) that ended at or before that start, else NULL.
+
+    An as-of join without pairs: upstream ends and downstream starts of one (run, upstream task)
+    are merged into a single time line, ends ordered before starts at the same instant, and a
+    running maximum of (attempt, state) over the ends is read at every start. Each time line
+    holds only that run's attempts of the two tasks.
+    """
+    starts = (attempts.where(F.col("start_ts").isNotNull())
+              .join(task_upstreams(tasks), ["dag_id", "task_id"])
+              .select("dag_id", "run_id", "upstream", F.col("start_ts").alias("at"), F.lit(1).alias("kind"),
+                      "task_id", "attempt", F.lit(None).cast("struct<attempt:int,state:string>").alias("done")))
+    ends = attempts.where(F.col("end_ts").isNotNull()).select(
+        "dag_id", "run_id", F.col("task_id").alias("upstream"), F.col("end_ts").alias("at"), F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("task_id"), F.lit(None).cast("int").alias("attempt"),
+        F.struct("attempt", "state").alias("done"))
+    line = (Window.partitionBy("dag_id", "run_id", "upstream").orderBy("at", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = starts.unionByName(ends).withColumn("best", F.max("done").over(line))
+    return merged.where(F.col("kind") == 1).select(
+        "dag_id", "run_id", "task_id", "attempt", "upstream", F.col("best.state").alias("u_state"))
+
+
 def upstream_audit(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
     """For each attempt start, the upstream tasks' states at that moment (state of their highest
     attempt ended by then) and whether the task's trigger rule was met."""
-    starts = attempts.where(F.col("start_ts").isNotNull()).select(*INSTANCE, "attempt", "start_ts")
+    starts = attempts.where(F.col("start_ts").isNotNull()).select(*INSTANCE, "attempt")
     rules = tasks.select("dag_id", "task_id", "trigger_rule").distinct()
-    ups = starts.join(task_upstreams(tasks), ["dag_id", "task_id"], "left")
-    done = attempts.select("dag_id", "run_id", F.col("task_id").alias("upstream"),
-                           F.col("attempt").alias("u_attempt"), F.col("end_ts").alias("u_end"),
-                           F.col("state").alias("u_state"))
-    cond = ((ups["dag_id"] == done["dag_id"]) & (ups["run_id"] == done["run_id"])
-            & (ups["upstream"] == done["upstream"]) & (done["u_end"] <= ups["start_ts"]))
-    states = (ups.join(done, cond, "left")
-              .groupBy(ups["dag_id"], ups["run_id"], ups["task_id"], ups["attempt"], ups["upstream"])
-              .agg(F.max(F.struct("u_attempt", "u_state"))["u_state"].alias("u_state")))
-    per = states.groupBy(*INSTANCE, "attempt").agg(
-        F.count("upstream").alias("n_upstream"),
-        F.count_if(F.col("u_state") == "SUCCESS").alias("n_success"),
-        F.count_if(F.col("u_state") == "FAILED").alias("n_failed"),
-        F.count_if(F.col("upstream").isNotNull() & F.col("u_state").isNotNull()).alias("_n_state"))
+    states = upstream_states_at_start(attempts, tasks)
+    per = (starts.join(states, [*INSTANCE, "attempt"], "left")
+           .groupBy(*INSTANCE, "attempt").agg(
+               F.count("upstream").alias("n_upstream"),
+               F.count_if(F.col("u_state") == "SUCCESS").alias("n_success"),
+               F.count_if(F.col("u_state") == "FAILED").alias("n_failed"),
+               F.count_if(F.col("upstream").isNotNull() & F.col("u_state").isNotNull()).alias("_n_state")))
     rule = F.coalesce(F.col("trigger_rule"), F.lit("all_success"))
     met = (F.when(rule == "all_success", F.col("n_success") == F.col("n_upstream"))
            .when(rule == "one_failed", F.col("n_failed") >= 1)
