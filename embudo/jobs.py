@@ -18,6 +18,7 @@ from embudo.operators import calendar as cal
 from embudo.operators import extend as ext
 from embudo.operators import partitions as parts
 from embudo.plans import insights as ins
+from embudo.plans import quality as qa
 
 from embudo.plans import history as hist
 from embudo.plans import schedules as sch
@@ -484,3 +485,16 @@ def stream_readiness_join(spark: SparkSession, root: str, out: str | None = None
     """Sensor-guarded attempts released by the awaited upstream success within a time bound."""
     return stj.readiness_join(spark, root, out or work_path(spark, "stream_readiness_join", root), max_wait,
                               lookback)
+
+
+# --- data quality ----------------------------------------------------------------------------------
+
+def activity_late_arrivals(spark: SparkSession, root: str, late_after_days: int = 2) -> DataFrame:
+    """Per activity day: rows, late rows, largest load delay and last load time."""
+    return qa.activity_late_arrivals(Tables(spark, root).broker_activity, late_after_days)
+
+
+def roster_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Overlap of the team roster and the active brokers' current e-mails."""
+    t = Tables(spark, root)
+    return qa.roster_coverage(t.team_roster, sc.broker_directory(t.broker_activity))
