@@ -7,16 +7,16 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from embudo.session import build_session
 
-from embudo.session import build_session  # noqa: E402
+# Collected timestamps are converted in the process's zone; keep it at UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_dir() -> str:

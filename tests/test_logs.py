@@ -5,7 +5,7 @@ import datetime as dt
 
 from embudo import jobs
 from embudo.sources import logs as L
-from tests import logs_reference as R
+from tests import logs_by_line as R
 from tests.conftest import rows
 from tests.oracle import diff
 from tests.tables import write_tables

@@ -121,7 +121,9 @@ def test_missing_runs_and_complete_prefix(spark):
     from tests.test_history import SCHEMA, att
     from embudo.plans.schedules import calendar_spine, dag_complete_prefix, missing_runs
     s = spark.createDataFrame([sched("d", "@daily", dt.date(2024, 1, 1), dt.date(2024, 1, 5))], SCHED)
-    day = lambda n: dt.datetime(2024, 1, n)
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
     a = spark.createDataFrame([att("t", 1, 0, 1, "SUCCESS", run="scheduled__1", logical=day(1)),
                                att("t", 1, 0, 1, "SUCCESS", run="scheduled__2", logical=day(2)),
                                att("t", 1, 0, 1, "FAILED", run="scheduled__4", logical=day(4)),
