@@ -453,38 +453,47 @@ def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------------------------------
 
+# Layout version of the streaming jobs' sinks and checkpoints; a new layout gets new folders
+# instead of resuming from state written for another one.
+STREAM_LAYOUT = "v1"
+
 def stream_file_arrival(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Lands broker activity as it arrives, exactly once across restarts; returns the landing table."""
-    return stj.file_arrival(spark, root, out or work_path(spark, "stream_file_arrival", root))
+    out = out or work_path(spark, "stream_file_arrival", root, STREAM_LAYOUT)
+    return stj.file_arrival(spark, root, out)
 
 
 def stream_broker_day_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Continuously maintained activity counts per broker id and day."""
-    return stj.broker_day_counts(spark, root, out or work_path(spark, "stream_broker_day_counts", root))
+    out = out or work_path(spark, "stream_broker_day_counts", root, STREAM_LAYOUT)
+    return stj.broker_day_counts(spark, root, out)
 
 
 def stream_daily_window(spark: SparkSession, root: str, out: str | None = None, lateness: str = "2 days") -> DataFrame:
     """Per broker and day counts emitted once the day closes; later rows are dropped."""
-    return stj.daily_window(spark, root, out or work_path(spark, "stream_daily_window", root), lateness)
+    out = out or work_path(spark, "stream_daily_window", root, STREAM_LAYOUT)
+    return stj.daily_window(spark, root, out, lateness)
 
 
 def stream_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Attempt facts parsed from task log files as they arrive."""
-    facts = stj.log_ingest(spark, root, out or work_path(spark, "stream_log_ingest", root))
+    out = out or work_path(spark, "stream_log_ingest", root, STREAM_LAYOUT)
+    facts = stj.log_ingest(spark, root, out)
     return facts.select("dag_id", "run_id", "task_id", "attempt", "operator", "start_ts", "end_ts", "state",
                         "exit_code")
 
 
 def stream_failed_attempts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Alert feed of failed or retried attempts with their exception."""
-    return stj.failed_attempts(spark, root, out or work_path(spark, "stream_failed_attempts", root))
+    out = out or work_path(spark, "stream_failed_attempts", root, STREAM_LAYOUT)
+    return stj.failed_attempts(spark, root, out)
 
 
 def stream_readiness_join(spark: SparkSession, root: str, out: str | None = None, max_wait: str = "2 hours",
                           lookback: str = "1 day") -> DataFrame:
     """Sensor-guarded attempts released by the awaited upstream success within a time bound."""
-    return stj.readiness_join(spark, root, out or work_path(spark, "stream_readiness_join", root), max_wait,
-                              lookback)
+    out = out or work_path(spark, "stream_readiness_join", root, STREAM_LAYOUT)
+    return stj.readiness_join(spark, root, out, max_wait, lookback)
 
 
 # --- data quality ----------------------------------------------------------------------------------
