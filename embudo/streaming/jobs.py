@@ -10,6 +10,8 @@ once, and the Parquet file sink commits through its own log, so no row is lost o
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,17 +19,33 @@ from pyspark.sql.streaming import StreamingQuery
 from embudo.functions import utc_instant
 from embudo.plans.scorecard import LOGIN, OFFER, VISIT_BOOKED
 from embudo.sources import logs as L
-from embudo.sources.tables import SCHEMAS
+from embudo.sources.tables import SCHEMAS, table_path
+
+
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
+    return local is not None and os.path.isfile(local)
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Table ``name`` under ``root`` as a stream of its files (``<name>.parquet`` files or a folder of
-    them), with its declared schema and the arriving file's path and modification time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Table ``name`` under ``root`` as a stream of its files, with its declared schema and the
+    arriving file's path and modification time.
+
+    A table stored as a folder (``<root>/<name>.parquet/part-*.parquet``, the usual layout on a
+    cluster) is streamed from that folder. Otherwise ``root`` itself is watched for files named
+    after the table (``<name>.parquet``, ``<name>-<batch>.parquet``), since the stream source
+    reads folders, not single files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root).select("*", F.col("_metadata.file_path").alias("source_file"),
-                                       F.col("_metadata.file_modification_time").alias("source_mtime"))
+    table = table_path(root, name)
+    if _is_local_file(table) or ("://" not in table and not os.path.isdir(table)):
+        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+    else:
+        stream = reader.parquet(table)
+    return stream.select("*", F.col("_metadata.file_path").alias("source_file"),
+                         F.col("_metadata.file_modification_time").alias("source_mtime"))
 
 
 def _run(writer, trigger: str | None, path: str | None = None) -> StreamingQuery:
@@ -166,7 +184,7 @@ def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str
     A stream-stream inner join: sensor attempts (facts joined to the static task definitions)
     against successful attempts, both watermarked, so join state is evicted once the time
     bound has passed."""
-    tasks = (spark.read.schema(SCHEMAS["dag_tasks"]).parquet(f"{root.rstrip('/')}/dag_tasks.parquet")
+    tasks = (spark.read.schema(SCHEMAS["dag_tasks"]).parquet(table_path(root, "dag_tasks"))
              .where(F.col("external_dag_id").isNotNull() & F.col("external_task_id").isNotNull())
              .select("dag_id", "task_id", "external_dag_id", "external_task_id").distinct())
     sensors = (L.attempt_facts_of(_log_files(spark, root)).where(F.col("start_ts").isNotNull())

@@ -90,3 +90,10 @@ def test_readiness_join_equals_batch_join(spark, scratch):
     got = jobs.stream_readiness_join(spark, root, out=f"{scratch}/r").select(
         "dag_id", "run_id", "task_id", "attempt", "up_run_id")
     assert diff(rows(expected), rows(got)) == ""
+
+
+def test_folder_tables_stream_from_their_folder(spark, sf001, scratch):
+    source = jobs.Tables(spark, sf001).broker_activity
+    source.repartition(3).write.parquet(f"{scratch}/tables/broker_activity.parquet")
+    landed = stj.file_arrival(spark, f"{scratch}/tables", f"{scratch}/out")
+    assert diff(rows(source), rows(landed)) == ""
