@@ -47,10 +47,13 @@ def transitive_closure(edges: DataFrame, group: str = "dag_id") -> DataFrame:
 
 def longest_levels(nodes: DataFrame, edges: DataFrame, group: str = "dag_id") -> DataFrame:
     """(group, node, level): 0 for a node without incoming edges, else 1 + the largest level of
-    its predecessors; predecessors that are not nodes count as level 0. Iterates until stable."""
+    its predecessors; predecessors that are not nodes count as level 0. Iterates until stable;
+    a graph with a cycle never stabilises and raises ``ValueError``."""
     e = _cut(edges.select(group, "src", "dst").distinct())
     levels = _cut(nodes.select(group, "node").distinct().withColumn("level", F.lit(0)))
-    for _ in range(MAX_ITERATIONS):
+    # a level can only grow while it is below the number of nodes of the largest group
+    bound = (levels.groupBy(group).count().agg(F.max("count")).first()[0] or 0) + 2
+    for _ in range(bound):
         pred = (e.join(levels.select(group, F.col("node").alias("src"), F.col("level").alias("pl")),
                        [group, "src"], "left")
                 .groupBy(group, F.col("dst").alias("node"))
@@ -62,7 +65,7 @@ def longest_levels(nodes: DataFrame, edges: DataFrame, group: str = "dag_id") ->
         if nxt.where("_grew").isEmpty():
             return nxt.drop("_grew")
         levels = nxt.drop("_grew")
-    return levels
+    raise ValueError("the task graph has a cycle: levels kept growing")
 
 
 def connected_components(pairs: DataFrame, node: str, link: str) -> DataFrame:

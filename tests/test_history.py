@@ -98,3 +98,12 @@ def test_task_health_median_and_outliers(spark):
     assert health == [("d", "t", 5, 4, 0.8, 12000.0, 100000)]
     out = rows(H.attempt_duration_outliers(a).select("duration_ms", "score"))
     assert out == [(100000, (100000 - 12000) / 1000)]
+
+
+def test_levels_reject_a_cycle(spark):
+    import pytest
+    t = spark.createDataFrame([("c", "x", "Op", None, 0, 0, False, ["y"], None, None),
+                               ("c", "y", "Op", None, 0, 0, False, ["x"], None, None)], TASKS)
+    with pytest.raises(ValueError):
+        H.task_topo_levels(t).collect()
+    assert len(rows(H.lineage_closure(t))) == 4
