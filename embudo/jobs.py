@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 from embudo.operators import calendar as cal
 from embudo.operators import extend as ext
 from embudo.operators import partitions as parts
+from embudo.plans import history as hist
 from embudo.plans import insights as ins
 from embudo.plans import quality as qa
-
-from embudo.plans import history as hist
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
@@ -37,14 +36,15 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def _shared_funnel(t: Tables, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(directory, funnel) computed once each for jobs that read them from several branches."""
+def _shared_funnel(t: Tables, as_of: dt.date, keep_funnel: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(directory, funnel). The directory (a pass over all history, read by two branches) is
+    computed once; so is the funnel when the job reads it from several branches."""
     directory = materialise(sc.broker_directory(t.broker_activity))
     f = sc.daily_funnel(sc.daily_activity(t.broker_activity, directory, as_of),
                         sc.daily_leads(t.broker_leads, directory, as_of),
                         sc.daily_buyer_closings(t.buyer_closings, as_of),
                         sc.daily_agency_closings(t.agency_closings, as_of))
-    return directory, materialise(f)
+    return directory, materialise(f) if keep_funnel else f
 
 
 # --- scorecard stages ----------------------------------------------------------------------
@@ -78,7 +78,7 @@ def daily_agency_closings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 def daily_funnel(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Funnel rows per activity broker-rep-day."""
-    return sc.funnel(Tables(spark, root), _as_date(as_of))[1]
+    return _shared_funnel(Tables(spark, root), _as_date(as_of), keep_funnel=False)[1]
 
 
 def team_averages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
