@@ -107,3 +107,21 @@ def test_levels_reject_a_cycle(spark):
     with pytest.raises(ValueError):
         H.task_topo_levels(t).collect()
     assert len(rows(H.lineage_closure(t))) == 4
+
+
+def test_branch_and_readiness_splits_lose_no_rows(spark):
+    import os
+    from embudo import jobs
+    from embudo.sources import logs as L
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    t = jobs.Tables(spark, root)
+    facts = L.attempt_facts(t.task_logs)
+    runs = facts.select("dag_id", "run_id").distinct()
+    branches = jobs.runs_by_branch(spark, root)
+    assert branches.count() == runs.count() == branches.select("dag_id", "run_id").distinct().count()
+    sensors = (t.dag_tasks.where("external_dag_id is not null and external_task_id is not null")
+               .select("dag_id", "task_id").distinct())
+    expected = sensors.join(runs, "dag_id").count()
+    ready = jobs.upstream_ready_runs(spark, root)
+    assert expected > 0 and ready.count() == expected
+    assert ready.where("ready").count() + ready.where("not ready").count() == expected
