@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from embudo.functions import normalise_mail, recent_ts
 from embudo.operators.graph import connected_components
+from embudo.session import materialise
 
 FUNNEL_TERMS = ["logueos", "clientes", "visitas", "ofertas"]
 
@@ -86,8 +87,8 @@ def attempt_failure_classifier(attempts: DataFrame, test_share: int = 5) -> Data
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = attempt_features(attempts).withColumn(
-        "split", F.when(F.pmod(F.xxhash64("dag_id", "run_id"), F.lit(test_share)) == 0, "test").otherwise("train"))
+    data = materialise(attempt_features(attempts).withColumn(
+        "split", F.when(F.pmod(F.xxhash64("dag_id", "run_id"), F.lit(test_share)) == 0, "test").otherwise("train")))
     cats = ["dag_id", "task_id", "operator"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
