@@ -73,17 +73,23 @@ def connected_components(pairs: DataFrame, node: str, link: str) -> DataFrame:
     ``link`` values (a bipartite node-link graph), by iterated min-label propagation.
 
     Each round takes, per link, the smallest label among its nodes and, per node, the smallest
-    label among its links; it stops when no label changes. Rounds grow with the graph's diameter,
-    and every round is two aggregations on (link) and (node), so hot links are combined map-side.
+    label among its links, then lets every node jump to its label's label (labels are node ids of
+    the same component), which shortens chains geometrically; it stops when no label changes.
+    Every round is two aggregations on (link) and (node), combined map-side for hot links, and
+    one join of the labels with themselves.
     """
     p = _cut(pairs.select(node, link).distinct())
     labels = _cut(p.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(MAX_ITERATIONS):
         per_link = p.join(labels, node).groupBy(link).agg(F.min("label").alias("ll"))
         per_node = p.join(per_link, link).groupBy(node).agg(F.min("ll").alias("cand"))
-        nxt = (labels.join(per_node, node, "left")
-               .select(node, F.least("label", F.coalesce("cand", F.col("label"))).alias("label"),
-                       (F.coalesce("cand", F.col("label")) < F.col("label")).alias("_changed")))
+        moved = (labels.join(per_node, node, "left")
+                 .select(node, F.col("label").alias("_old"),
+                         F.least("label", F.coalesce("cand", F.col("label"))).alias("label")))
+        hop = moved.select(F.col(node).alias("label"), F.col("label").alias("_next"))
+        nxt = (moved.join(hop, "label", "left")
+               .select(node, F.least("label", F.coalesce("_next", F.col("label"))).alias("label"), "_old")
+               .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
         nxt = _cut(nxt)
         if nxt.where("_changed").isEmpty():
             return nxt.drop("_changed")
