@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embudo.functions import day_of, normalise_mail, recent_ts
@@ -188,14 +188,25 @@ def team_figures(funnel_rows: DataFrame) -> DataFrame:
         (F.sum("cierres").cast("double") / F.count(F.lit(1))).alias("promedio_cierres_comercial"))
 
 
+def _broker_ratios_over_rows(funnel_rows: DataFrame) -> DataFrame:
+    """Adds the broker ratios to every funnel row with a window over (broker, day): the rows of
+    one broker-day (one per rep, times any fan-out) are few, so the window needs no join back."""
+    day = Window.partitionBy("broker", "date")
+    sums = {c: F.sum(c).over(day) for c in ("clientes", "visitas", "ofertas", "cierres")}
+    return funnel_rows.select(
+        "*", ratio(sums["clientes"], sums["visitas"]).alias(BROKER_RATIOS[0]),
+        ratio(sums["ofertas"], sums["visitas"]).alias(BROKER_RATIOS[1]),
+        ratio(sums["cierres"], sums["ofertas"]).alias(BROKER_RATIOS[2]))
+
+
 def weighted_benchmarks(funnel_rows: DataFrame) -> DataFrame:
     """Each funnel row with its broker ratios, team means and ratios, and weighted benchmarks.
 
-    A NULL rep never matches its team (plain equality), so its team columns are NULL.
+    Broker ratios come from a window over the broker-day; team figures are aggregated per rep and
+    day and joined back (small, so broadcast at run time when measured small). A NULL rep never
+    matches its team (plain equality), so its team columns are NULL.
     """
-    w = (funnel_rows
-         .join(broker_conversion(funnel_rows), ["broker", "date"], "left")
-         .join(team_figures(funnel_rows), ["comercial", "date"], "left"))
+    w = _broker_ratios_over_rows(funnel_rows).join(team_figures(funnel_rows), ["comercial", "date"], "left")
     return w.select(
         *FUNNEL_COLUMNS, *BROKER_RATIOS, *TEAM_RATIOS, *TEAM_MEANS,
         (F.col("promedio_logs") * W_LOGINS).alias("P_promedio_logs"),
