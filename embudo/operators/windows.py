@@ -1,9 +1,9 @@
 """Top-1 per key and calendar-range sums.
 
-Both are designed for skewed keys: the top-1 is an aggregate (partial aggregation
-combines a hot key map-side instead of sorting it in one task), and the calendar
-windows run on tables already aggregated to one row per key and day, so a window
-partition holds at most one row per calendar day whatever the key's raw volume.
+Both are designed for skewed keys: the top-1 never sorts or shuffles a key's rows in one
+task (a size-checked broadcast filter, else a map-side-combined aggregate), and the
+calendar windows run on tables already aggregated to one row per key and day, so a
+window partition holds at most one row per calendar day whatever the key's raw volume.
 """
 
 from __future__ import annotations
@@ -21,17 +21,36 @@ def _newest_first(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ts, F.expr(_EPOCH_NTZ))
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], newest: Column, ties: Sequence[tuple[str, Column]],
-                   carry: Sequence[tuple[str, Column]] = ()) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``newest`` timestamp.
+# Largest number of keys whose newest instants are broadcast to filter the rows map-side
+# (about 24 bytes each, so at most a few hundred megabytes).
+BROADCAST_KEY_LIMIT = 10_000_000
 
-    Ties on ``newest`` go to the smaller value of each ``ties`` column in turn, NULLs last.
+
+def latest_per_key(df: DataFrame, key: str, newest: str, ties: Sequence[tuple[str, Column]],
+                   carry: Sequence[tuple[str, Column]] = (), key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """One row per ``key`` (NULL is a key of its own): the row with the greatest ``newest``
+    timestamp column. Ties go to the smaller value of each ``ties`` column in turn, NULLs last.
     Returns ``key`` plus the ``ties`` and ``carry`` columns (name, expression) of the winner.
 
-    Implemented as ``min(struct(...))`` so that Spark aggregates partially on the map side: a
-    key holding a large share of all rows never lands in one task, unlike a ``row_number`` window.
+    First the newest instant per key is found with a hash aggregate on fixed-width values.
+    When the number of keys is within ``key_limit`` (checked by counting them), that small table
+    is broadcast and the rows are filtered to the candidates map-side, so the tie-break
+    expressions (often costly string normalisation) run only on a handful of rows per key and
+    nothing large is shuffled; a key holding a large share of all rows is filtered in place.
+    Beyond the limit the winner is found with one ``min(struct)`` aggregate over all rows,
+    which also combines map-side but evaluates the tie-break expressions for every row.
     """
-    keys = [key] if isinstance(key, str) else list(key)
+    newest_per_key = df.groupBy(key).agg(F.max(newest).alias("_newest"))
+    if newest_per_key.count() > key_limit:
+        return _latest_by_aggregate(df, [key], F.col(newest), ties, carry)
+    side = F.broadcast(newest_per_key.withColumnRenamed(key, "_key"))
+    candidates = (df.join(side, df[key].eqNullSafe(side["_key"]) & (df[newest] == side["_newest"]))
+                  .drop("_key", "_newest"))
+    return _latest_by_aggregate(candidates, [key], F.col(newest), ties, carry)
+
+
+def _latest_by_aggregate(df: DataFrame, keys: list[str], newest: Column, ties: Sequence[tuple[str, Column]],
+                         carry: Sequence[tuple[str, Column]]) -> DataFrame:
     parts = [_newest_first(newest).alias("_k")]
     for i, (name, expr) in enumerate(ties):
         parts += [expr.isNull().alias(f"_n{i}"), expr.alias(name)]

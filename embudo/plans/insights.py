@@ -26,20 +26,21 @@ def top_active_brokers(activity: DataFrame, as_of: dt.date, k: int = 10) -> Data
     return top.select(rank.cast("int").alias("rank"), "broker_id", "rows")
 
 
-def approx_distinct_clients_per_rep(leads: DataFrame, directory: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_clients_per_rep(leads: DataFrame, directory: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct clients per rep and month of lead creation.
 
-    Leads are first condensed to one HyperLogLog sketch per (broker id, month) on the map side;
-    only these sketches are joined to the directory and merged per rep, so neither the join nor
-    the merge handles raw leads. ``lg_k`` = 14 gives a relative standard error near 0.8%.
+    Leads are first reduced to distinct (broker id, month, client), which drops the status
+    history, then attached to the directory's rep; one HyperLogLog++ sketch per (rep, month) is
+    built map-side and merged after the shuffle. Sketches exist only per rep-month, where
+    they pay off, never per broker (most broker-months hold a handful of clients).
+    ``rsd`` = 0.01 keeps the relative error near 1%.
     """
-    sketches = (leads.where(F.col("created_at").isNotNull())
-                .groupBy("broker_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
-                .agg(F.hll_sketch_agg("nid", lg_k).alias("sk")))
+    clients = (leads.where(F.col("created_at").isNotNull())
+               .select("broker_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "nid").distinct())
     reps = directory.select("broker_id", "correo_comercial")
-    return (sketches.join(reps, "broker_id", "left")
+    return (clients.join(reps, "broker_id", "left")
             .groupBy("correo_comercial", "month")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("approx_clients")))
+            .agg(F.approx_count_distinct("nid", rsd).alias("approx_clients")))
 
 
 def closings_regression(funnel_rows: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def broker_directory(activity: DataFrame) -> DataFrame:
     the result (the top-1 removes the rows it would add), so it is not read.
     """
     return latest_per_key(
-        activity, "broker_id", F.col("date"),
+        activity, "broker_id", "date",
         ties=[("b_mail", normalise_mail(F.col("b_mail"))),
               ("correo_comercial", normalise_mail(F.col("b_commercial")))])
 
