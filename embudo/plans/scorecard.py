@@ -261,7 +261,13 @@ def scorecard_core(directory: DataFrame, funnel_rows: DataFrame) -> DataFrame:
     Every directory row whose e-mail equals the row's broker is attached (shared e-mails
     multiply rows); none gives a NULL id, so a padded activity e-mail gets no id.
     """
-    scored = scored_rows(funnel_rows)
+    return attach_team_and_ids(scored_rows(funnel_rows), directory)
+
+
+def attach_team_and_ids(scored: DataFrame, directory: DataFrame) -> DataFrame:
+    """Adds the team score (best individual score of the rep over all days, aggregated and joined
+    back: reps are few) and the broker ids sharing the row's e-mail. ``scored`` is read twice, so
+    callers with large inputs pass it materialised."""
     ids = directory.where(F.col("b_mail").isNotNull()).select("broker_id", F.col("b_mail").alias("broker"))
     return (scored.join(team_best_score(scored), "comercial", "left")
             .join(ids, "broker", "left")
