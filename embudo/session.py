@@ -69,7 +69,7 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     job over different inputs never shares a table or a streaming checkpoint, while a
     re-run over the same input finds its earlier state again.
     """
-    tag = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12] if parts else "default"
+    tag = hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12] if parts else "default"
     return f"{checkpoint_root(spark)}/embudo/{job}/{tag}"
 
 

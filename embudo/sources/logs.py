@@ -63,6 +63,7 @@ def read_log_tree(spark, root: str) -> DataFrame:
     file sources produce no rows for zero-length files, so empty files of an on-disk tree are
     not visible here (a table of the tree keeps them, and the ingestion job reports them).
     """
+    root = str(root)
     base = root.rstrip("/").split("://", 1)[-1]
     if base.startswith("file:"):
         base = base[len("file:"):]

@@ -44,8 +44,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root, name: str) -> str:
+    """``<root>/<name>.parquet``; ``root`` may be a string or a path object."""
+    return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,8 +57,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).broker_activity``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root):
+        self.spark, self.root = spark, str(root)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

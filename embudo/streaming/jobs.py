@@ -41,7 +41,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
         reader = reader.option("maxFilesPerTrigger", max_files)
     table = table_path(root, name)
     if _is_local_file(table) or ("://" not in table and not os.path.isdir(table)):
-        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(str(root))
     else:
         stream = reader.parquet(table)
     return stream.select("*", F.col("_metadata.file_path").alias("source_file"),
