@@ -97,3 +97,18 @@ def test_folder_tables_stream_from_their_folder(spark, sf001, scratch):
     source.repartition(3).write.parquet(f"{scratch}/tables/broker_activity.parquet")
     landed = stj.file_arrival(spark, f"{scratch}/tables", f"{scratch}/out")
     assert diff(rows(source), rows(landed)) == ""
+
+
+def test_log_ingest_across_restarts_equals_batch(spark, sf001, scratch):
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(inbox)
+    logs = pq.read_table(f"{sf001}/task_logs.parquet")
+    half = logs.num_rows // 2
+    pq.write_table(logs.slice(0, half), f"{inbox}/task_logs-1.parquet")
+    first = stj.log_ingest(spark, inbox, out).count()
+    pq.write_table(logs.slice(half), f"{inbox}/task_logs-2.parquet")
+    ingested = rows(stj.log_ingest(spark, inbox, out))
+    again = rows(stj.log_ingest(spark, inbox, out))
+    batch = rows(L.attempt_facts(jobs.Tables(spark, sf001).task_logs))
+    assert 0 < first < len(batch)
+    assert diff(batch, ingested) == "" and diff(batch, again) == ""
