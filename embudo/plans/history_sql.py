@@ -44,7 +44,8 @@ flagged AS (
 ),
 records AS (
   SELECT {_KEYS}, CAST(seq AS BIGINT) AS seq,
-         max(CASE WHEN is_header THEN CAST(replace(regexp_extract(line, '{_HEADER}', 1), 'T', ' ') AS TIMESTAMP) END) AS ts,
+         max(CASE WHEN is_header THEN CAST(replace(regexp_extract(line, '{_HEADER}', 1), 'T', ' ') AS TIMESTAMP) END)
+           AS ts,
          max(CASE WHEN is_header THEN regexp_extract(line, '{_HEADER}', 2) END) AS module,
          max(CASE WHEN is_header THEN CAST(regexp_extract(line, '{_HEADER}', 3) AS INTEGER) END) AS module_line,
          max(CASE WHEN is_header THEN regexp_extract(line, '{_HEADER}', 4) END) AS level,
@@ -191,8 +192,9 @@ SELECT a.dag_id, a.run_id, a.task_id, a.attempt,
          WHEN 'always' THEN true END AS rule_met
 FROM facts a
 LEFT JOIN (SELECT a2.dag_id, a2.run_id, a2.task_id, a2.attempt, up.upstream,
-                  (SELECT arg_max_null(o.state, o.attempt) FROM facts o WHERE o.dag_id = a2.dag_id AND o.run_id = a2.run_id
-                     AND o.task_id = up.upstream AND o.end_ts <= a2.start_ts) AS st
+                  (SELECT arg_max_null(o.state, o.attempt) FROM facts o
+                   WHERE o.dag_id = a2.dag_id AND o.run_id = a2.run_id AND o.task_id = up.upstream
+                     AND o.end_ts <= a2.start_ts) AS st
            FROM facts a2 JOIN upstreams up ON up.dag_id = a2.dag_id AND up.task_id = a2.task_id
            WHERE a2.start_ts IS NOT NULL) u
   ON u.dag_id = a.dag_id AND u.run_id = a.run_id AND u.task_id = a.task_id AND u.attempt = a.attempt

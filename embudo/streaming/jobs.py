@@ -192,7 +192,8 @@ def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str
                .select("dag_id", "run_id", "task_id", "attempt", "logical_date", "start_ts",
                        "external_dag_id", "external_task_id")
                .withWatermark("start_ts", lookback))
-    done = (L.attempt_facts_of(_log_files(spark, root)).where((F.col("state") == "SUCCESS") & F.col("end_ts").isNotNull())
+    done = (L.attempt_facts_of(_log_files(spark, root))
+            .where((F.col("state") == "SUCCESS") & F.col("end_ts").isNotNull())
             .select(F.col("dag_id").alias("up_dag_id"), F.col("task_id").alias("up_task_id"),
                     F.col("logical_date").alias("up_logical_date"), F.col("run_id").alias("up_run_id"),
                     F.col("end_ts").alias("up_end_ts"))

@@ -88,6 +88,7 @@ def test_file_processing_stats(spark, scratch):
                       h("00:00:02.000", "Failed to import: /d/a.py", "ERROR", "processor.py:185"),
                       "Traceback (most recent call last):",
                       h("00:00:03.000", "Processing /d/a.py took 1.5 seconds", module="processor.py:184"),
-                      h("00:00:04.000", "DAG(s) retrieved from /d/a.py " + h("00:00:04.000", "Processing x took 9 seconds"))])
+                      h("00:00:04.000", "DAG(s) retrieved from /d/a.py "
+                        + h("00:00:04.000", "Processing x took 9 seconds"))])
     root = write_tables(spark, scratch, task_logs=[("scheduler/2024-01-01/a.py.log", body)])
     assert rows(jobs.file_processing_stats(spark, root)) == [("/d/a.py", 2, 1, 0.5, 1.5, 2.0)]

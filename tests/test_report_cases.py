@@ -110,7 +110,8 @@ def test_calendar_frames_match_exact_days(spark, scratch):
     f = [(5, D(2024, 1, 1), "call"), (5, D(2024, 1, 2), "call"), (5, D(2024, 1, 2), "call")] \
         + [(5, D(2024, 1, 4), "call")] * 4 + [(5, D(2024, 1, 5), None)]
     root = write_tables(spark, scratch, broker_followups=f)
-    got = {r["fecha_seguimiento"].day: (r["count_s"], r["gestion_s"]) for r in jobs.followups_due(spark, root).collect()}
+    got = {r["fecha_seguimiento"].day: (r["count_s"], r["gestion_s"])
+           for r in jobs.followups_due(spark, root).collect()}
     assert got == {1: (1, 3), 2: (2, 3), 4: (4, 4), 5: (0, 4)}
 
 
