@@ -129,8 +129,9 @@ def schedule_lag(attempts: DataFrame, schedules: DataFrame) -> DataFrame:
     """Seconds between when a scheduled run became due (logical date plus one interval) and its
     first attempt's start; runs of jobs without a known interval are skipped."""
     s = F.col("schedule")
-    interval_s = (F.when(s.isin("@daily"), 86400).when(s == "@hourly", 3600).when(s == "@weekly", 7 * 86400)
-                  .when(s == "@once", 0).when(~s.startswith("@"), 86400))
+    five_fields = F.size(F.split(F.trim(s), r"\s+")) == 5
+    interval_s = (F.when(s == "@daily", 86400).when(s == "@hourly", 3600).when(s == "@weekly", 7 * 86400)
+                  .when(s == "@once", 0).when(~s.startswith("@") & five_fields, 86400))
     sched = schedules.select("dag_id", interval_s.alias("_step")).where(F.col("_step").isNotNull())
     runs = (attempts.where(F.col("run_type") == "scheduled")
             .groupBy("dag_id", "run_id").agg(F.min("logical_date").alias("_ld"),
