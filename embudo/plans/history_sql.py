@@ -170,7 +170,7 @@ FROM (SELECT dag_id, run_id, min(logical_date) AS ld, min(start_ts) AS first_sta
 JOIN (SELECT dag_id, CASE WHEN schedule = '@daily' THEN 86400 WHEN schedule = '@hourly' THEN 3600
                           WHEN schedule = '@weekly' THEN 604800 WHEN schedule = '@once' THEN 0
                           WHEN NOT starts_with(schedule, '@')
-                               AND len(regexp_split_to_array(trim(schedule), '\s+')) = 5 THEN 86400 END AS step
+                               AND len(regexp_split_to_array(trim(schedule), '\\s+')) = 5 THEN 86400 END AS step
       FROM dag_schedules) s ON s.dag_id = r.dag_id AND s.step IS NOT NULL""")
 DEPENDS_ON_PAST_AUDIT_SQL = _q("""
 SELECT dag_id, task_id, run_id, prev_run_id, prev_state FROM (
