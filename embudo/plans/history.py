@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embudo.functions import parse_long_strict
+from embudo.operators.runs import keyed_handoff, latest_value, readiness_gate, route_by_date
 from embudo.session import ensure_checkpoints
 from embudo.sources import logs as L
 
@@ -121,8 +121,7 @@ def runs_by_branch(attempts: DataFrame, cutoff: dt.date, before: str = "before",
     """Each recorded run sent to exactly one branch: ``before`` when its logical day is
     strictly before ``cutoff``, else ``after`` (a NULL day goes after)."""
     runs = attempts.groupBy("dag_id", "run_id").agg(F.to_date(F.min("logical_date")).alias("logical_date"))
-    branch = F.when(F.col("logical_date") < F.lit(cutoff), F.lit(before)).otherwise(F.lit(after))
-    return runs.withColumn("branch", branch)
+    return route_by_date(runs, F.col("logical_date"), cutoff, before, after)
 
 
 def schedule_lag(attempts: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -213,14 +212,12 @@ def upstream_audit(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
 def xcom_handoff(attempts: DataFrame, tasks: DataFrame, xcoms: DataFrame) -> DataFrame:
     """Each attempt with the last value each of its upstream tasks pushed in the same run
     (latest push; ties go to the larger text), and that value as a 64-bit integer."""
-    latest = (xcoms.where(F.col("key") == "return_value")
-              .groupBy("dag_id", "run_id", F.col("task_id").alias("producer"))
-              .agg(F.max(F.struct("created_at", "value"))["value"].alias("value")))
+    pushed = xcoms.where(F.col("key") == "return_value").withColumnRenamed("task_id", "producer")
+    latest = latest_value(pushed, ["dag_id", "run_id", "producer"], ["created_at"], "value")
     pairs = (attempts.select(*INSTANCE, "attempt")
              .join(task_upstreams(tasks).withColumnRenamed("upstream", "producer"), ["dag_id", "task_id"]))
-    return (pairs.join(latest, ["dag_id", "run_id", "producer"], "left")
-            .select(*INSTANCE, "attempt", "producer", "value",
-                    parse_long_strict(F.col("value"), trim=True).alias("value_long")))
+    return keyed_handoff(pairs, latest, ["dag_id", "run_id", "producer"]).select(
+        *INSTANCE, "attempt", "producer", "value", "value_long")
 
 
 def upstream_ready_runs(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -229,13 +226,13 @@ def upstream_ready_runs(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
     sensors = (tasks.where(F.col("external_dag_id").isNotNull() & F.col("external_task_id").isNotNull())
                .select("dag_id", "task_id", "external_dag_id", "external_task_id").distinct())
     runs = attempts.groupBy("dag_id", "run_id").agg(F.min("logical_date").alias("logical_date"))
-    ok = (attempts.where(F.col("state") == "SUCCESS")
-          .select(F.col("dag_id").alias("external_dag_id"), F.col("task_id").alias("external_task_id"),
-                  "logical_date").distinct().withColumn("ready", F.lit(True)))
-    return (sensors.join(runs, "dag_id")
-            .join(ok, ["external_dag_id", "external_task_id", "logical_date"], "left")
-            .select("dag_id", "run_id", "task_id", "external_dag_id", "external_task_id",
-                    F.coalesce(F.col("ready"), F.lit(False)).alias("ready")))
+    ok = attempts.where(F.col("state") == "SUCCESS").select(
+        F.col("dag_id").alias("external_dag_id"), F.col("task_id").alias("external_task_id"), "logical_date")
+    ready, waiting = readiness_gate(sensors.join(runs, "dag_id"),
+                                    ok, ["external_dag_id", "external_task_id", "logical_date"])
+    cols = ["dag_id", "run_id", "task_id", "external_dag_id", "external_task_id"]
+    return (ready.select(*cols, F.lit(True).alias("ready"))
+            .unionByName(waiting.select(*cols, F.lit(False).alias("ready"))))
 
 
 # --- records ----------------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from embudo.functions import utc_instant
 from embudo.operators.calendar import daily_spine, expand_schedules
+from embudo.operators.runs import complete_prefix, expand_template, missing_partitions
 from embudo.plans.history import retry_summary
 
 
@@ -35,8 +36,8 @@ def scheduled_run_times(schedules: DataFrame, as_of: dt.date) -> DataFrame:
 
 def missing_runs(spine: DataFrame, attempts: DataFrame) -> DataFrame:
     """Expected days for which no attempt of any run (scheduled or manual) has that logical day."""
-    seen = attempts.select("dag_id", F.to_date("logical_date").alias("logical_date")).distinct()
-    return spine.select("dag_id", "logical_date").join(seen, ["dag_id", "logical_date"], "left_anti")
+    seen = attempts.select("dag_id", F.to_date("logical_date").alias("logical_date"))
+    return missing_partitions(spine.select("dag_id", "logical_date"), seen, ["dag_id", "logical_date"])
 
 
 def dag_complete_prefix(spine: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -49,18 +50,13 @@ def dag_complete_prefix(spine: DataFrame, attempts: DataFrame) -> DataFrame:
         F.bool_and(F.coalesce(F.col("final_state") == "SUCCESS", F.lit(False))).alias("ok"))
     marked = spine.select("dag_id", "logical_date").join(day_ok, ["dag_id", "logical_date"], "left") \
         .withColumn("ok", F.coalesce("ok", F.lit(False)))
-    first_bad = marked.where(~F.col("ok")).groupBy("dag_id").agg(F.min("logical_date").alias("_bad"))
-    return (marked.join(first_bad, "dag_id", "left")
-            .where(F.col("_bad").isNull() | (F.col("logical_date") < F.col("_bad")))
-            .select("dag_id", "logical_date"))
+    return complete_prefix(marked, "dag_id", "logical_date", "ok").select("dag_id", "logical_date")
 
 
 def templated_commands(spine: DataFrame, schedules: DataFrame, pattern: str = "echo {ds} {file}") -> DataFrame:
     """A rendered command per spine day and template parameter file, in list order: ``{ds}`` is
     the day as yyyy-MM-dd and ``{file}`` the element (NULL renders as empty)."""
     files = schedules.where(F.size("param_files") > 0).select("dag_id", "param_files")
-    rows = spine.select("dag_id", "logical_date").join(files, "dag_id") \
-        .select("dag_id", "logical_date", F.posexplode("param_files").alias("pos", "item"))
-    text = F.replace(F.replace(F.lit(pattern), F.lit("{ds}"), F.date_format("logical_date", "yyyy-MM-dd")),
-                     F.lit("{file}"), F.coalesce(F.col("item"), F.lit("")))
-    return rows.select("dag_id", "logical_date", F.col("pos").cast("int").alias("pos"), "item", text.alias("text"))
+    days = spine.select("dag_id", "logical_date").join(files, "dag_id")
+    return expand_template(days, "logical_date", "param_files", pattern).select(
+        "dag_id", "logical_date", "pos", "item", "text")
