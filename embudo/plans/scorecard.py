@@ -16,9 +16,10 @@ Every stage is a pure function of DataFrames. Semantics worth knowing:
   so team figures are NULL, the individual score is 0 and the diagnosis is healthy.
 
 Shuffle plan: facts are pre-aggregated to (broker id, e-mail, day) before the directory
-join, team and broker figures are aggregated once each and joined back (adaptive
-execution broadcasts them when measured small and splits skewed partitions), and the
-four follow-up flags arrive through one pre-combined table and a single join.
+join; broker ratios come from a window over the broker-day (a handful of rows each);
+team figures are aggregated per rep and day and joined back (adaptive execution
+broadcasts them when measured small and splits skewed partitions otherwise); the four
+follow-up flags arrive through one pre-combined table and a single join.
 """
 
 from __future__ import annotations
@@ -145,7 +146,8 @@ def daily_funnel(activity_days: DataFrame, leads_days: DataFrame, buyer_days: Da
 
 
 def funnel(tables, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(directory, daily funnel) from a :class:`embudo.sources.Tables`."""
+    """(directory, daily funnel) from a :class:`embudo.sources.Tables`, lazily. Jobs that read
+    either result from several branches materialise them first (see ``embudo.jobs``)."""
     directory = broker_directory(tables.broker_activity)
     f = daily_funnel(daily_activity(tables.broker_activity, directory, as_of),
                      daily_leads(tables.broker_leads, directory, as_of),
