@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embudo.session import materialise
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -32,7 +34,8 @@ def latest_per_key(df: DataFrame, key: str, newest: str, ties: Sequence[tuple[st
     timestamp column. Ties go to the smaller value of each ``ties`` column in turn, NULLs last.
     Returns ``key`` plus the ``ties`` and ``carry`` columns (name, expression) of the winner.
 
-    First the newest instant per key is found with a hash aggregate on fixed-width values.
+    First the newest instant per key is found with a hash aggregate on fixed-width values and
+    stored once (it is both counted and broadcast).
     When the number of keys is within ``key_limit`` (checked by counting them), that small table
     is broadcast and the rows are filtered to the candidates map-side, so the tie-break
     expressions (often costly string normalisation) run only on a handful of rows per key and
@@ -40,7 +43,7 @@ def latest_per_key(df: DataFrame, key: str, newest: str, ties: Sequence[tuple[st
     Beyond the limit the winner is found with one ``min(struct)`` aggregate over all rows,
     which also combines map-side but evaluates the tie-break expressions for every row.
     """
-    newest_per_key = df.groupBy(key).agg(F.max(newest).alias("_newest"))
+    newest_per_key = materialise(df.groupBy(key).agg(F.max(newest).alias("_newest")))
     if newest_per_key.count() > key_limit:
         return _latest_by_aggregate(df, [key], F.col(newest), ties, carry)
     side = F.broadcast(newest_per_key.withColumnRenamed(key, "_key"))
