@@ -238,3 +238,30 @@ SELECT s.dag_id, s.logical_date, CAST(p.pos - 1 AS INTEGER) AS pos, p.item,
                coalesce(p.item, '')) AS text
 FROM spine s JOIN (SELECT dag_id, generate_subscripts(param_files, 1) AS pos, unnest(param_files) AS item
                    FROM dag_schedules WHERE len(param_files) > 0) p ON p.dag_id = s.dag_id"""
+
+# Peak overlap checked pairwise: the largest number of runs whose closed span contains the start of
+# some run of the same job (an independent formulation of the sweep the job uses).
+RUN_OVERLAP_SQL = _q("""
+, spans AS (SELECT dag_id, run_id, min(start_ts) AS s, max(end_ts) AS e FROM facts
+            WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL GROUP BY 1, 2)
+SELECT r.dag_id, (SELECT count(*) FROM spans x WHERE x.dag_id = r.dag_id) AS runs, max(r.n) AS peak_runs
+FROM (SELECT a.dag_id, a.run_id, count(*) AS n FROM spans a JOIN spans b
+        ON b.dag_id = a.dag_id AND b.s <= a.s AND b.e >= a.s GROUP BY 1, 2) r
+GROUP BY r.dag_id""")
+_EDGES = "edges AS (SELECT DISTINCT dag_id, unnest(upstream) AS src, task_id AS dst FROM dag_tasks)"
+# All paths by recursion (bounded depth); shortest for the closure, longest for the levels.
+_ALL_PATHS = f"""{_EDGES},
+paths(dag_id, ancestor, descendant, depth) AS (
+  SELECT dag_id, src, dst, 1 FROM edges
+  UNION ALL
+  SELECT p.dag_id, p.ancestor, e.dst, p.depth + 1 FROM paths p
+  JOIN edges e ON e.dag_id = p.dag_id AND e.src = p.descendant WHERE p.depth < 64)"""
+LINEAGE_CLOSURE_SQL = f"""WITH RECURSIVE {_ALL_PATHS}
+SELECT dag_id, ancestor, descendant, CAST(min(depth) AS INTEGER) AS depth FROM paths GROUP BY 1, 2, 3"""
+TASK_TOPO_LEVELS_SQL = f"""WITH RECURSIVE {_ALL_PATHS}
+SELECT t.dag_id, t.task_id,
+       CAST(coalesce((SELECT max(depth) FROM paths a WHERE a.dag_id = t.dag_id AND a.descendant = t.task_id), 0)
+            AS INTEGER) AS level,
+       (SELECT count(DISTINCT descendant) FROM paths a WHERE a.dag_id = t.dag_id AND a.ancestor = t.task_id)
+         AS n_descendants
+FROM (SELECT DISTINCT dag_id, task_id FROM dag_tasks) t"""
