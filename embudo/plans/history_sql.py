@@ -265,3 +265,26 @@ SELECT t.dag_id, t.task_id,
        (SELECT count(DISTINCT descendant) FROM paths a WHERE a.dag_id = t.dag_id AND a.ancestor = t.task_id)
          AS n_descendants
 FROM (SELECT DISTINCT dag_id, task_id FROM dag_tasks) t"""
+
+# Critical paths by enumerating every root-to-task path of each run (recursion), instead of the
+# level-by-level dynamic programme the job uses.
+DAG_CRITICAL_PATH_SQL = f"""WITH RECURSIVE {LOG_CTES},
+{_EDGES},
+nodes AS (SELECT DISTINCT dag_id, task_id AS node FROM dag_tasks
+          UNION SELECT dag_id, src FROM edges
+          UNION SELECT dag_id, task_id FROM facts),
+roots AS (SELECT n.dag_id, n.node FROM nodes n
+          WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.dag_id = n.dag_id AND e.dst = n.node)),
+runs AS (SELECT DISTINCT dag_id, run_id FROM facts),
+dur AS (SELECT dag_id, run_id, task_id AS node, sum(coalesce(duration_ms, 0)) AS d FROM durations GROUP BY 1, 2, 3),
+walks(dag_id, run_id, node, total, n) AS (
+  SELECT r.dag_id, r.run_id, o.node, coalesce(d.d, 0), 1 FROM runs r JOIN roots o ON o.dag_id = r.dag_id
+  LEFT JOIN dur d ON d.dag_id = r.dag_id AND d.run_id = r.run_id AND d.node = o.node
+  UNION ALL
+  SELECT w.dag_id, w.run_id, e.dst, w.total + coalesce(d.d, 0), w.n + 1 FROM walks w
+  JOIN edges e ON e.dag_id = w.dag_id AND e.src = w.node
+  LEFT JOIN dur d ON d.dag_id = w.dag_id AND d.run_id = w.run_id AND d.node = e.dst
+  WHERE w.n < 64)
+SELECT dag_id, run_id, CAST(max(total) AS BIGINT) AS critical_ms,
+       CAST(arg_max(-n, (total, -n)) * -1 AS INTEGER) AS n_tasks_on_path
+FROM walks GROUP BY 1, 2"""

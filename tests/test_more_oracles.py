@@ -12,7 +12,7 @@ from tests.oracle import diff, duckdb_rows
 CASES = [(scorecard_sql, n) for n in ["activity_in_hours", "top_active_brokers", "custom_transform",
                                       "activity_daily_partitions", "scorecard_daily_publish",
                                       "broker_identity_clusters"]] + \
-        [(history_sql, n) for n in ["run_overlap", "lineage_closure", "task_topo_levels"]] + \
+        [(history_sql, n) for n in ["run_overlap", "lineage_closure", "task_topo_levels", "dag_critical_path"]] + \
         [(streams_sql, n) for n in ["stream_file_arrival", "stream_broker_day_counts", "stream_log_ingest",
                                     "stream_failed_attempts"]]
 
