@@ -137,22 +137,27 @@ def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
         "broker_id", *sc.FUNNEL_COLUMNS, "puntaje_individual", "puntaje_grupal", "categoria", "tipo_error")
 
 
-def broker_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The flagship daily scorecard: 31 columns ordered by broker id (NULLs first) and day."""
+def _scorecard_rows(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """The scorecard's 31 columns, unordered."""
     t, as_of = Tables(spark, root), _as_date(as_of)
     directory, f = _shared_funnel(t, as_of)
-    scored = wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of))
-    return scored.orderBy(F.col("broker_id").asc_nulls_first(), F.col("date").asc_nulls_first())
+    return wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of))
+
+
+def broker_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The flagship daily scorecard: 31 columns ordered by broker id (NULLs first) and day."""
+    return _scorecard_rows(spark, root, as_of).orderBy(F.col("broker_id").asc_nulls_first(),
+                                                      F.col("date").asc_nulls_first())
 
 
 def scorecard_flag_combinations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct combinations of the four follow-up flags in the scorecard."""
-    return broker_scorecard(spark, root, as_of).select(*wl.FLAG_COLUMNS).distinct()
+    return _scorecard_rows(spark, root, as_of).select(*wl.FLAG_COLUMNS).distinct()
 
 
 def scorecard_flag_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scorecard rows ranked by how many of the first three flags are set."""
-    s = broker_scorecard(spark, root, as_of)
+    s = _scorecard_rows(spark, root, as_of)
     check = (F.col("broker_por_gestionar") + F.col("broker_con_clientes_a_gestionar")
              + F.col("broker_con_visitas_a_gestionar"))
     return (s.select("broker_id", "broker", "comercial", "date", *wl.FLAG_COLUMNS, check.alias("check"))
@@ -161,7 +166,7 @@ def scorecard_flag_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly roll-up of the scorecard per rep for management review."""
-    s = broker_scorecard(spark, root, as_of)
+    s = _scorecard_rows(spark, root, as_of)
     flagged = F.greatest(*[F.col(c) for c in wl.FLAG_COLUMNS]) > 0
     return (s.groupBy("comercial", F.trunc("date", "month").alias("month"))
             .agg(F.count_distinct("broker").alias("brokers"),
