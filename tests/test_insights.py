@@ -115,3 +115,29 @@ def test_normalised_mail_strips_unicode_space(spark):
     # made-up addresses padded with tab, no-break and ideographic spaces
     df = spark.createDataFrame([("\tA@B.co ",), ("　x@y.co ",), (None,)], "m string")
     assert [r[0] for r in df.select(normalise_mail(df.m)).collect()] == ["a@b.co", "x@y.co", None]
+
+
+def test_flag_ranking_is_ordered_by_check(spark, sf001):
+    checks = [r["check"] for r in jobs.scorecard_flag_ranking(spark, sf001).select("check").collect()]
+    assert checks == sorted(checks, reverse=True) and set(checks) <= {0, 1, 2, 3}
+
+
+def test_duration_quantile_ranks_within_tolerance(spark):
+    import os
+    from embudo.sources import logs as L
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    facts = L.attempt_facts(jobs.Tables(spark, root).task_logs).where("start_ts is not null and end_ts is not null")
+    durations: dict = {}
+    for r in facts.select("dag_id", "task_id", (jobs.F.unix_millis("end_ts") - jobs.F.unix_millis("start_ts"))
+                          .alias("d")).collect():
+        durations.setdefault((r["dag_id"], r["task_id"]), []).append(r["d"])
+    for r in jobs.approx_task_duration_quantiles(spark, root).collect():
+        values = sorted(durations[(r["dag_id"], r["task_id"])])
+        n = len(values)
+        assert r["n"] == n
+        tolerance = max(1.0, 0.01 * n)
+        for q, got in ((0.5, r["p50_ms"]), (0.95, r["p95_ms"])):
+            lo = sum(v < got for v in values) + 1
+            hi = sum(v <= got for v in values)
+            target = q * n
+            assert lo - tolerance <= target <= hi + tolerance, (r["dag_id"], r["task_id"], q, got, lo, hi, n)
