@@ -1,6 +1,7 @@
 """Streaming jobs over tables that arrive as files.
 
-Each job reads its table with the file source and a declared schema, keeps its progress
+Each job reads its table with the file source and a declared schema (``max_files`` bounds
+the files per micro-batch when a large backlog has landed), keeps its progress
 (and any aggregation state) in a checkpoint, and writes a sink table. A run with
 ``trigger='available'`` processes everything that has landed and stops, which is how a
 scheduled job uses them; any processing-time interval keeps the query running. Restarting
@@ -63,9 +64,10 @@ def _finish(query: StreamingQuery, trigger: str | None) -> None:
 
 # --- ingestion ----------------------------------------------------------------------------------
 
-def start_file_arrival(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> StreamingQuery:
+def start_file_arrival(spark: SparkSession, root: str, out: str, trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Lands broker activity as it arrives into ``out/landing`` (with source file and time)."""
-    stream = read_stream(spark, root, "broker_activity")
+    stream = read_stream(spark, root, "broker_activity", max_files)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoints/landing"))
     return _run(writer, trigger, f"{out}/landing")
@@ -85,12 +87,13 @@ def _activity_counts(df: DataFrame) -> list:
             F.count_if(F.col("type") == OFFER).alias("ofertas")]
 
 
-def start_broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> StreamingQuery:
+def start_broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Maintains login, visit and offer counts per broker id and activity day; nothing is dropped
     for lateness. The running totals live in the checkpointed state; each micro-batch appends
     only the groups it changed (update mode), with their new totals, to ``out/changes`` under its
     batch id. A replayed batch overwrites its own partition, so the table stays exact."""
-    stream = read_stream(spark, root, "broker_activity")
+    stream = read_stream(spark, root, "broker_activity", max_files)
     counts = stream.groupBy("broker_id", F.to_date("date").alias("day")).agg(*_activity_counts(stream))
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -116,11 +119,12 @@ def broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | N
 
 
 def start_daily_window(spark: SparkSession, root: str, out: str, lateness: str = "2 days",
-                       trigger: str | None = None) -> StreamingQuery:
+                       trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Per broker and activity day counts, emitted once the day has closed: when the event-time
     watermark (latest activity seen minus ``lateness``) passes the day's end. Rows for a day
     arriving after it was emitted are dropped; the watermark also bounds the state kept."""
-    stream = read_stream(spark, root, "broker_activity").withColumn("event_ts", utc_instant(F.col("date")))
+    stream = read_stream(spark, root, "broker_activity", max_files).withColumn("event_ts", utc_instant(F.col("date")))
     counts = (stream.withWatermark("event_ts", lateness)
               .groupBy(F.window("event_ts", "1 day"), "broker_id").agg(*_activity_counts(stream)))
     rows = counts.select("broker_id", F.to_date(F.col("window.start")).alias("day"), "rows", "logueos", "visitas",
@@ -138,14 +142,15 @@ def daily_window(spark: SparkSession, root: str, out: str, lateness: str = "2 da
 
 # --- task logs ---------------------------------------------------------------------------------
 
-def _log_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.attempt_files(read_stream(spark, root, "task_logs").select("path", "body"))
+def _log_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    return L.attempt_files(read_stream(spark, root, "task_logs", max_files).select("path", "body"))
 
 
-def start_log_ingest(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> StreamingQuery:
+def start_log_ingest(spark: SparkSession, root: str, out: str, trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Parses task log files as they arrive into attempt facts appended to ``out/attempts``.
     Each file is parsed within its own row, so the stream keeps no state."""
-    facts = L.attempt_facts_of(_log_files(spark, root))
+    facts = L.attempt_facts_of(_log_files(spark, root, max_files))
     writer = (facts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoints/attempts"))
     return _run(writer, trigger, f"{out}/attempts")
@@ -156,9 +161,10 @@ def log_ingest(spark: SparkSession, root: str, out: str, trigger: str | None = N
     return spark.read.schema(L.ATTEMPTS_SCHEMA).parquet(f"{out}/attempts")
 
 
-def start_failed_attempts(spark: SparkSession, root: str, out: str, trigger: str | None = None) -> StreamingQuery:
+def start_failed_attempts(spark: SparkSession, root: str, out: str, trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Alert feed: failed or retried attempts as their logs arrive, with the failure's exception."""
-    files = _log_files(spark, root).withColumn("_records", L.records_of(F.col("text")))
+    files = _log_files(spark, root, max_files).withColumn("_records", L.records_of(F.col("text")))
     failures = F.filter(F.col("_records"), lambda r: (r["level"] == "ERROR") & r["message"].rlike(L.FAILURE))
     last = F.try_element_at(failures, F.lit(-1))["message"]
     exception, _ = L.failure_signature(last)
@@ -177,7 +183,8 @@ def failed_attempts(spark: SparkSession, root: str, out: str, trigger: str | Non
 
 
 def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str = "2 hours",
-                         lookback: str = "1 day", trigger: str | None = None) -> StreamingQuery:
+                         lookback: str = "1 day", trigger: str | None = None,
+        max_files: int | None = None) -> StreamingQuery:
     """Releases each sensor-guarded attempt when a success of the task it awaits (same logical
     instant) ends between ``lookback`` before and ``max_wait`` after the sensor started.
 
@@ -187,12 +194,12 @@ def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str
     tasks = (spark.read.schema(SCHEMAS["dag_tasks"]).parquet(table_path(root, "dag_tasks"))
              .where(F.col("external_dag_id").isNotNull() & F.col("external_task_id").isNotNull())
              .select("dag_id", "task_id", "external_dag_id", "external_task_id").distinct())
-    sensors = (L.attempt_facts_of(_log_files(spark, root)).where(F.col("start_ts").isNotNull())
+    sensors = (L.attempt_facts_of(_log_files(spark, root, max_files)).where(F.col("start_ts").isNotNull())
                .join(tasks, ["dag_id", "task_id"])
                .select("dag_id", "run_id", "task_id", "attempt", "logical_date", "start_ts",
                        "external_dag_id", "external_task_id")
                .withWatermark("start_ts", lookback))
-    done = (L.attempt_facts_of(_log_files(spark, root))
+    done = (L.attempt_facts_of(_log_files(spark, root, max_files))
             .where((F.col("state") == "SUCCESS") & F.col("end_ts").isNotNull())
             .select(F.col("dag_id").alias("up_dag_id"), F.col("task_id").alias("up_task_id"),
                     F.col("logical_date").alias("up_logical_date"), F.col("run_id").alias("up_run_id"),
