@@ -23,6 +23,13 @@ def available_jobs() -> dict:
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]}
 
 
+def typed(text: str, default):
+    """A parameter's text as the type of its default; lists are separated by commas."""
+    if isinstance(default, tuple):
+        return tuple(typed(part, default[0] if default else None) for part in text.split(","))
+    return type(default)(text) if isinstance(default, (int, float)) else text
+
+
 def main(argv: list[str] | None = None) -> int:
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="embudo", description="Run one job over a folder of tables.")
@@ -34,7 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    params = dict(p.split("=", 1) for p in args.param)
+    job = inspect.signature(catalogue[args.job]).parameters
+    params = {name: typed(value, job[name].default if name in job else None)
+              for name, value in (p.split("=", 1) for p in args.param)}
     builder = SparkSession.builder.appName(f"embudo-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -67,7 +67,7 @@ def parse_long_strict(col: Column, trim: bool = False) -> Column:
     removed first.
     """
     text = strip_unicode(col) if trim else col
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
 def utc_instant(wall_clock: Column) -> Column:

@@ -161,7 +161,8 @@ def scorecard_flag_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     check = (F.col("broker_por_gestionar") + F.col("broker_con_clientes_a_gestionar")
              + F.col("broker_con_visitas_a_gestionar"))
     return (s.select("broker_id", "broker", "comercial", "date", *wl.FLAG_COLUMNS, check.alias("check"))
-            .orderBy(F.col("check").desc()))
+            # further columns let the sort split rows with equal counts over many tasks
+            .orderBy(F.col("check").desc(), "broker_id", "date", "broker"))
 
 
 def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -297,12 +298,12 @@ def failure_signatures(spark: SparkSession, root: str) -> DataFrame:
 def upstream_audit(spark: SparkSession, root: str) -> DataFrame:
     """Upstream states at each attempt start and whether the trigger rule was met."""
     t = Tables(spark, root)
-    return hist.upstream_audit(_attempts(t), t.dag_tasks)
+    return hist.upstream_audit(materialise(_attempts(t)), t.dag_tasks)
 
 
 def run_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Peak number of simultaneously active runs per job."""
-    return hist.run_overlap(_attempts(Tables(spark, root)))
+    return hist.run_overlap(materialise(_attempts(Tables(spark, root))))
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
@@ -389,10 +390,11 @@ def activity_in_hours(spark: SparkSession, root: str, minutes=None, hours=(7,),
     return cal.calendar_filter(Tables(spark, root).broker_activity, "date", minutes, hours, weekdays)
 
 
-def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(2025, 1, 1),
-                              to_day=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(1900, 1, 1),
+                              to_day=dt.date(9999, 12, 30), out: str | None = None) -> DataFrame:
     """Loads the activity of days ``from_day``..``to_day`` into a table partitioned by activity
-    day, replacing exactly those days' partitions, and returns the loaded range read back."""
+    day, replacing exactly those days' partitions, and returns the loaded range read back.
+    Without a range, all dated activity is loaded."""
     lo, hi = _as_date(from_day), _as_date(to_day)
     out = out or work_path(spark, "activity_daily_partitions", root)
     a = Tables(spark, root).broker_activity
@@ -400,6 +402,7 @@ def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(2
     end = F.lit(hi + dt.timedelta(days=1)).cast("timestamp_ntz")
     rows = a.where((F.col("date") >= start) & (F.col("date") < end)).withColumn("activity_day", F.to_date("date"))
     parts.overwrite_partitions(rows, out, "activity_day")
+    parts.empty_partitions(rows, out, "activity_day", lo, hi)
     return parts.read_partitions(spark.read.schema(rows.schema), out, "activity_day", lo=lo, hi=hi)
 
 
@@ -448,7 +451,8 @@ def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def attempt_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Failure predictions for task attempts from job, task, operator, hour and history."""
-    return ins.attempt_failure_classifier(_attempts(Tables(spark, root)))
+    t = Tables(spark, root)
+    return ins.attempt_failure_classifier(_attempts(t), t.dag_tasks)
 
 
 def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -460,7 +464,7 @@ def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # Layout version of the streaming jobs' sinks and checkpoints; a new layout gets new folders
 # instead of resuming from state written for another one.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 def stream_file_arrival(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Lands broker activity as it arrives, exactly once across restarts; returns the landing table."""
@@ -494,9 +498,9 @@ def stream_failed_attempts(spark: SparkSession, root: str, out: str | None = Non
     return stj.failed_attempts(spark, root, out)
 
 
-def stream_readiness_join(spark: SparkSession, root: str, out: str | None = None, max_wait: str = "2 hours",
+def stream_readiness_join(spark: SparkSession, root: str, out: str | None = None, max_wait: str = "2 days",
                           lookback: str = "1 day") -> DataFrame:
-    """Sensor-guarded attempts released by the awaited upstream success within a time bound."""
+    """Sensor-guarded runs released by the awaited upstream success within a time bound."""
     out = out or work_path(spark, "stream_readiness_join", root, STREAM_LAYOUT)
     return stj.readiness_join(spark, root, out, max_wait, lookback)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -47,6 +47,14 @@ def apply_callable(df: DataFrame, fn: Callable, inputs: Sequence[str], output: s
     """
     if on_error not in ("fail", "column"):
         raise ValueError("on_error must be 'fail' or 'column'")
+    if on_error == "fail":
+        # a map over whole rows always runs, even if a later step needs no column of it
+        def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                columns = [rows[c].astype(object).where(rows[c].notna(), None) for c in inputs]
+                yield rows.assign(**{output: pd.Series([fn(*args) for args in zip(*columns)], rows.index, object)})
+
+        return df.mapInPandas(each, T.StructType([*df.schema.fields, T.StructField(output, output_type)]))
     result = T.StructType([T.StructField("value", output_type), T.StructField("error", T.StringType())])
 
     @F.pandas_udf(result)
@@ -54,10 +62,6 @@ def apply_callable(df: DataFrame, fn: Callable, inputs: Sequence[str], output: s
         values, errors = [], []
         for args in zip(*cols):
             args = tuple(None if (a is None or (isinstance(a, float) and pd.isna(a))) else a for a in args)
-            if on_error == "fail":
-                values.append(fn(*args))
-                errors.append(None)
-                continue
             try:
                 values.append(fn(*args))
                 errors.append(None)
@@ -67,10 +71,8 @@ def apply_callable(df: DataFrame, fn: Callable, inputs: Sequence[str], output: s
         return pd.DataFrame({"value": pd.Series(values, dtype="object"), "error": errors})
 
     out = df.withColumn("_applied", run(*[F.col(c) for c in inputs]))
-    out = out.withColumn(output, F.col("_applied.value"))
-    if on_error == "column":
-        out = out.withColumn(error_col, F.col("_applied.error"))
-    return out.drop("_applied")
+    return (out.withColumn(output, F.col("_applied.value")).withColumn(error_col, F.col("_applied.error"))
+            .drop("_applied"))
 
 
 def greeting_step(name_col: str = "b_mail", prefix: str = "Hello ") -> Callable[[DataFrame], DataFrame]:

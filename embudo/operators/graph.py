@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from embudo.session import ensure_checkpoints
 
-MAX_ITERATIONS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` as a reliable checkpoint, cutting the lineage of the loop."""
@@ -29,19 +27,18 @@ def transitive_closure(edges: DataFrame, group: str = "dag_id") -> DataFrame:
     round, so a pair's first discovery is at its shortest depth."""
     e = edges.select(group, F.col("src"), F.col("dst")).distinct()
     e = _cut(e)
-    closure = _cut(e.select(group, F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
-                            F.lit(1).alias("depth")))
-    frontier = closure
-    for _ in range(MAX_ITERATIONS):
+    frontier = _cut(e.select(group, F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
+                             F.lit(1).alias("depth")))
+    closure = frontier
+    # ends when no new pair is found; a finite graph has finitely many pairs
+    while not frontier.isEmpty():
         hop = e.select(group, F.col("src").alias("descendant"), F.col("dst").alias("_next"))
         step = (frontier.join(hop, [group, "descendant"])
                 .select(group, "ancestor", F.col("_next").alias("descendant"), (F.col("depth") + 1).alias("depth"))
                 .groupBy(group, "ancestor", "descendant").agg(F.min("depth").alias("depth")))
-        new = _cut(step.join(closure, [group, "ancestor", "descendant"], "left_anti"))
-        if new.isEmpty():
-            break
-        closure = _cut(closure.unionByName(new))
-        frontier = new
+        # only the new pairs are written; earlier rounds are read where they lie
+        frontier = _cut(step.join(closure, [group, "ancestor", "descendant"], "left_anti"))
+        closure = closure.unionByName(frontier)
     return closure
 
 
@@ -80,7 +77,7 @@ def connected_components(pairs: DataFrame, node: str, link: str) -> DataFrame:
     """
     p = _cut(pairs.select(node, link).distinct())
     labels = _cut(p.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(MAX_ITERATIONS):
+    while True:  # labels only ever fall to another node's id, so this ends
         per_link = p.join(labels, node).groupBy(link).agg(F.min("label").alias("ll"))
         per_node = p.join(per_link, link).groupBy(node).agg(F.min("ll").alias("cand"))
         moved = (labels.join(per_node, node, "left")
@@ -94,4 +91,3 @@ def connected_components(pairs: DataFrame, node: str, link: str) -> DataFrame:
         if nxt.where("_changed").isEmpty():
             return nxt.drop("_changed")
         labels = nxt.drop("_changed")
-    return labels

@@ -10,14 +10,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Writes ``df`` as Parquet partitioned by ``partition_col``, replacing every partition present
     in ``df`` as a whole and leaving all others untouched.
 
-    Spark's dynamic partition overwrite stages the new files and swaps partitions at job
-    commit, so a run that stops part-way leaves the previous partitions intact, and running
-    the same input again yields the same table.
+    Spark's dynamic partition overwrite stages the new files and swaps them in, one partition after
+    the other, when the job commits. A run that stops before leaves the table as it was; one that
+    stops during the swap can leave a partition missing until it is run again, which gives the same
+    table. The rows are dealt out by partition first, so a partition gets few files; adaptive
+    execution splits the large ones.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
+def empty_partitions(df: DataFrame, path: str, partition_col: str, lo, hi) -> None:
+    """Empties the partitions from ``lo`` to ``hi`` for which ``df``, the load of that range, has no rows."""
+    spark, schema = df.sparkSession, df.schema
+    stored = (spark.read.schema(schema).parquet(path).where(F.col(partition_col).between(F.lit(lo), F.lit(hi)))
+              .select(partition_col).distinct())
+    stale = stored.join(df.select(partition_col).distinct(), partition_col, "left_anti")
+    nothing = spark.createDataFrame([], schema).drop(partition_col)
+    for (value,) in stale.collect():  # at most one row per partition of the range
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def read_partitions(df_reader, path: str, partition_col: str, values: DataFrame | None = None,
                     lo=None, hi=None) -> DataFrame:
     """Reads back a partitioned table restricted to a range of partition values or to the

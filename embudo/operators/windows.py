@@ -1,7 +1,7 @@
 """Top-1 per key and calendar-range sums.
 
 Both are designed for skewed keys: the top-1 never sorts or shuffles a key's rows in one
-task (a size-checked broadcast filter, else a map-side-combined aggregate), and the
+task (it is a map-side-combined aggregate), and the
 calendar windows run on tables already aggregated to one row per key and day, so a
 window partition holds at most one row per calendar day whatever the key's raw volume.
 """
@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embudo.session import materialise
-
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -23,43 +21,27 @@ def _newest_first(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ts, F.expr(_EPOCH_NTZ))
 
 
-# Largest number of keys whose newest instants are broadcast to filter the rows map-side
-# (about 24 bytes each, so at most a few hundred megabytes).
-BROADCAST_KEY_LIMIT = 10_000_000
-
-
 def latest_per_key(df: DataFrame, key: str, newest: str, ties: Sequence[tuple[str, Column]],
-                   carry: Sequence[tuple[str, Column]] = (), key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                   raw: Sequence[str]) -> DataFrame:
     """One row per ``key`` (NULL is a key of its own): the row with the greatest ``newest``
     timestamp column. Ties go to the smaller value of each ``ties`` column in turn, NULLs last.
-    Returns ``key`` plus the ``ties`` and ``carry`` columns (name, expression) of the winner.
-
-    First the newest instant per key is found with a hash aggregate on fixed-width values and
-    stored once (it is both counted and broadcast).
-    When the number of keys is within ``key_limit`` (checked by counting them), that small table
-    is broadcast and the rows are filtered to the candidates map-side, so the tie-break
-    expressions (often costly string normalisation) run only on a handful of rows per key and
-    nothing large is shuffled; a key holding a large share of all rows is filtered in place.
-    Beyond the limit the winner is found with one ``min(struct)`` aggregate over all rows,
-    which also combines map-side but evaluates the tie-break expressions for every row.
+    Returns ``key`` plus the ``ties`` columns (name, expression) of the winner.
+
+    ``raw`` names the columns that the ``ties`` expressions read. The newest instant of each
+    distinct combination of ``key`` and ``raw`` is found first, combined before the shuffle, so a
+    key with a large share of all rows is never gathered and the expressions (often costly string
+    normalisation) run once for each combination.
     """
-    newest_per_key = materialise(df.groupBy(key).agg(F.max(newest).alias("_newest")))
-    if newest_per_key.count() > key_limit:
-        return _latest_by_aggregate(df, [key], F.col(newest), ties, carry)
-    side = F.broadcast(newest_per_key.withColumnRenamed(key, "_key"))
-    candidates = (df.join(side, df[key].eqNullSafe(side["_key"]) & (df[newest] == side["_newest"]))
-                  .drop("_key", "_newest"))
-    return _latest_by_aggregate(candidates, [key], F.col(newest), ties, carry)
+    distinct = df.groupBy(key, *raw).agg(F.max(newest).alias(newest))
+    return _latest_by_aggregate(distinct, [key], F.col(newest), ties)
 
 
-def _latest_by_aggregate(df: DataFrame, keys: list[str], newest: Column, ties: Sequence[tuple[str, Column]],
-                         carry: Sequence[tuple[str, Column]]) -> DataFrame:
+def _latest_by_aggregate(df: DataFrame, keys: list[str], newest: Column, ties: Sequence[tuple[str, Column]]) -> DataFrame:
     parts = [_newest_first(newest).alias("_k")]
     for i, (name, expr) in enumerate(ties):
         parts += [expr.isNull().alias(f"_n{i}"), expr.alias(name)]
-    parts += [expr.alias(name) for name, expr in carry]
     best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"))
-    names = [name for name, _ in ties] + [name for name, _ in carry]
+    names = [name for name, _ in ties]
     return best.select(*keys, *[F.col(f"_best.{name}").alias(name) for name in names])
 
 

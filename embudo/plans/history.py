@@ -261,7 +261,7 @@ IMPORT_FAILED = r"^Failed to import: (.+)"
 
 def file_processing_stats(task_logs: DataFrame) -> DataFrame:
     """Per definition file: processing passes, import failures and processing seconds."""
-    files = L.spread(task_logs.where(F.col("path").rlike(L.SCHEDULER_PATH)))
+    files = task_logs.where(F.col("path").rlike(L.SCHEDULER_PATH))
     recs = files.select(F.inline(L.records_of(L.text_of(F.col("body")))))
     first_line = F.substring_index(F.col("message"), "\n", 1)
     passes = F.regexp_extract(first_line, PROCESSED, 1)
@@ -338,7 +338,7 @@ def dag_critical_path(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
                .select("dag_id", "run_id", "node",
                        F.struct((F.col("dur") + F.coalesce(F.col("pb.d"), F.lit(0))).alias("d"),
                                 (F.coalesce(F.col("pb.m"), F.lit(0)) - 1).alias("m")).alias("b")))
-        best = best.unionByName(new).checkpoint(eager=True)
+        best = best.unionByName(new.checkpoint(eager=True))
     return (best.groupBy("dag_id", "run_id").agg(F.max("b").alias("b"))
             .select("dag_id", "run_id", F.col("b.d").cast("long").alias("critical_ms"),
                     (-F.col("b.m")).cast("int").alias("n_tasks_on_path")))

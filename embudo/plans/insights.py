@@ -63,23 +63,25 @@ def closings_regression(funnel_rows: DataFrame) -> DataFrame:
     return funnel_rows.sparkSession.createDataFrame(values, "term string, value double")
 
 
-def attempt_features(attempts: DataFrame) -> DataFrame:
-    """Attempts with a final state, their label (1 when not SUCCESS) and features: job, task,
+def attempt_features(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Started attempts, their label (1 when not SUCCESS, NULL without a final state) and features: job, task,
     operator, hour of start, attempt number and the task's failure rate over its earlier
     attempts (history known before the attempt started)."""
-    labelled = attempts.where(F.col("state").isNotNull() & F.col("start_ts").isNotNull())
+    labelled = (attempts.where(F.col("start_ts").isNotNull())
+                .join(tasks.groupBy("dag_id", "task_id").agg(F.max("retries").alias("retries")), ["dag_id", "task_id"], "left"))
     history = (Window.partitionBy("dag_id", "task_id").orderBy("start_ts", "run_id", "attempt")
                .rowsBetween(Window.unboundedPreceding, -1))
     failed = (F.col("state") != "SUCCESS").cast("double")
     return labelled.select(
         "dag_id", "run_id", "task_id", "attempt", F.coalesce("operator", F.lit("unknown")).alias("operator"),
         F.hour("start_ts").cast("double").alias("hour"), F.col("attempt").cast("double").alias("attempt_no"),
+        F.least(F.coalesce("retries", F.lit(0)), F.lit(1)).cast("double").alias("retries"),
         F.coalesce(F.avg(failed).over(history), F.lit(0.0)).alias("past_fail_rate"),
         F.count(F.lit(1)).over(history).cast("double").alias("past_attempts"),
         failed.alias("label"))
 
 
-def attempt_failure_classifier(attempts: DataFrame, test_share: int = 5) -> DataFrame:
+def attempt_failure_classifier(attempts: DataFrame, tasks: DataFrame, test_share: int = 5) -> DataFrame:
     """Logistic regression predicting whether an attempt fails, trained on runs whose hashed run
     id falls outside the held-out fifth and scored on every attempt. Returns keys, split,
     label, predicted class and failure probability."""
@@ -88,16 +90,20 @@ def attempt_failure_classifier(attempts: DataFrame, test_share: int = 5) -> Data
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = materialise(attempt_features(attempts).withColumn(
+    data = materialise(attempt_features(attempts, tasks).withColumn(
         "split", F.when(F.pmod(F.xxhash64("dag_id", "run_id"), F.lit(test_share)) == 0, "test").otherwise("train")))
     cats = ["dag_id", "task_id", "operator"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["hour", "attempt_no", "past_fail_rate",
+              VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["hour", "attempt_no", "retries", "past_fail_rate",
                                                                        "past_attempts"], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)]
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
+              LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=100)]
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
+    # failures are rare, so both classes get the same total weight
+    share = train.agg(F.avg("label")).first()[0] or 0.5
+    weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share) if share < 1 else 0.5)
+    model = Pipeline(stages=stages).fit(train.withColumn("weight", weight))
     scored = model.transform(data)
     return scored.select("dag_id", "run_id", "task_id", "attempt", "split", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),

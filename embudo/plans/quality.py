@@ -47,19 +47,3 @@ SELECT CAST(date AS DATE) AS day, count(*) AS rows,
        max(loaded_at) AS last_loaded_at
 FROM broker_activity GROUP BY 1"""
 
-
-def _roster_coverage_sql() -> str:
-    from embudo.plans.scorecard_sql import REPORT_CTES, _norm
-    return f"""WITH {REPORT_CTES},
-r AS (SELECT mail, count(*) AS roster_rows, list_sort(list_distinct(list(team))) AS teams
-      FROM (SELECT {_norm('broker')} AS mail, lower(trim(team)) AS team FROM team_roster)
-      WHERE mail IS NOT NULL AND mail <> '' GROUP BY 1),
-act AS (SELECT b_mail AS mail, count(*) AS broker_ids FROM base
-      WHERE b_mail IS NOT NULL AND b_mail <> '' AND broker_id IS NOT NULL GROUP BY 1)
-SELECT coalesce(r.mail, act.mail) AS mail, coalesce(r.roster_rows, 0) AS roster_rows,
-       coalesce(r.teams, []::VARCHAR[]) AS teams, coalesce(act.broker_ids, 0) AS broker_ids,
-       r.mail IS NOT NULL AS in_roster, act.mail IS NOT NULL AS active
-FROM r FULL JOIN act ON r.mail = act.mail"""
-
-
-ROSTER_COVERAGE_SQL = _roster_coverage_sql()

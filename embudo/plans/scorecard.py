@@ -77,7 +77,8 @@ def broker_directory(activity: DataFrame) -> DataFrame:
     return latest_per_key(
         activity, "broker_id", "date",
         ties=[("b_mail", normalise_mail(F.col("b_mail"))),
-              ("correo_comercial", normalise_mail(F.col("b_commercial")))])
+              ("correo_comercial", normalise_mail(F.col("b_commercial")))],
+        raw=["b_mail", "b_commercial"])
 
 
 def daily_activity(activity: DataFrame, directory: DataFrame, as_of: dt.date) -> DataFrame:

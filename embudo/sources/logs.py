@@ -42,18 +42,6 @@ ATTEMPTS_SCHEMA = T.StructType([
     T.StructField("exit_code", T.IntegerType())])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a table of few, heavy rows over the cluster's cores before per-row parsing.
-
-    A large log tree already arrives in many input splits and is left alone; a small one (a
-    single Parquet row group holding thousands of files) is redistributed so that parsing
-    is not serialised in one task."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_log_tree(spark, root: str) -> DataFrame:
     """Reads a scheduler log tree from storage into (path, body) rows, one per ``.log`` file, with
     paths relative to ``root``.
@@ -90,7 +78,7 @@ def lines_of(body: Column) -> Column:
 def attempt_files(task_logs: DataFrame) -> DataFrame:
     """Attempt log files with their keys taken from the path and their text; other paths are skipped."""
     path = F.col("path")
-    return (spread(task_logs.where(path.rlike(ATTEMPT_PATH)))
+    return (task_logs.where(path.rlike(ATTEMPT_PATH))
             .select(F.regexp_extract(path, ATTEMPT_PATH, 1).alias("dag_id"),
                     F.regexp_extract(path, ATTEMPT_PATH, 2).alias("run_id"),
                     F.regexp_extract(path, ATTEMPT_PATH, 3).alias("task_id"),

@@ -41,6 +41,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "task_logs": _schema(("path", _S), ("body", _S)),
     "xcom_values": _schema(("dag_id", _S), ("run_id", _S), ("task_id", _S), ("key", _S), ("value", _S),
                            ("created_at", _TS)),
+    "sensor_starts": _schema(("dag_id", _S), ("run_id", _S), ("task_id", _S), ("attempt", _I), ("logical_date", _TS),
+                             ("external_dag_id", _S), ("external_task_id", _S), ("started_at", _TS)),
+    "task_events": _schema(("dag_id", _S), ("task_id", _S), ("run_id", _S), ("logical_date", _TS), ("state", _S),
+                           ("event_at", _TS)),
 }
 
 

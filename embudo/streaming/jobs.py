@@ -11,8 +11,6 @@ once, and the Parquet file sink commits through its own log, so no row is lost o
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +21,11 @@ from embudo.sources import logs as L
 from embudo.sources.tables import SCHEMAS, table_path
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
-    return local is not None and os.path.isfile(local)
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the storage that holds it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.exists(where) and storage.getFileStatus(where).isDirectory()
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -41,10 +41,10 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     table = table_path(root, name)
-    if _is_local_file(table) or ("://" not in table and not os.path.isdir(table)):
-        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(str(root))
-    else:
+    if _is_folder(spark, table):
         stream = reader.parquet(table)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(str(root))
     return stream.select("*", F.col("_metadata.file_path").alias("source_file"),
                          F.col("_metadata.file_modification_time").alias("source_mtime"))
 
@@ -182,34 +182,29 @@ def failed_attempts(spark: SparkSession, root: str, out: str, trigger: str | Non
     return spark.read.parquet(f"{out}/alerts")
 
 
-def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str = "2 hours",
+def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str = "2 days",
                          lookback: str = "1 day", trigger: str | None = None,
-        max_files: int | None = None) -> StreamingQuery:
-    """Releases each sensor-guarded attempt when a success of the task it awaits (same logical
-    instant) ends between ``lookback`` before and ``max_wait`` after the sensor started.
-
-    A stream-stream inner join: sensor attempts (facts joined to the static task definitions)
-    against successful attempts, both watermarked, so join state is evicted once the time
-    bound has passed."""
-    tasks = (spark.read.schema(SCHEMAS["dag_tasks"]).parquet(table_path(root, "dag_tasks"))
-             .where(F.col("external_dag_id").isNotNull() & F.col("external_task_id").isNotNull())
-             .select("dag_id", "task_id", "external_dag_id", "external_task_id").distinct())
-    sensors = (L.attempt_facts_of(_log_files(spark, root, max_files)).where(F.col("start_ts").isNotNull())
-               .join(tasks, ["dag_id", "task_id"])
-               .select("dag_id", "run_id", "task_id", "attempt", "logical_date", "start_ts",
-                       "external_dag_id", "external_task_id")
+                         max_files: int | None = None) -> StreamingQuery:
+    """Releases each waiting run when the task it awaits succeeds for the same logical date, between
+    ``lookback`` before and ``max_wait`` after the run began to wait.
+
+    A stream-stream join of ``sensor_starts`` and ``task_events``. Both sides carry watermarks, so
+    state is dropped once the time bound has passed. The sink keeps every match;
+    :func:`readiness_join` gives one release per run."""
+    waiting = (read_stream(spark, root, "sensor_starts", max_files)
+               .select("dag_id", "run_id", "task_id", "attempt", "external_dag_id", "external_task_id", "logical_date",
+                       utc_instant(F.col("started_at")).alias("start_ts"))
                .withWatermark("start_ts", lookback))
-    done = (L.attempt_facts_of(_log_files(spark, root, max_files))
-            .where((F.col("state") == "SUCCESS") & F.col("end_ts").isNotNull())
+    done = (read_stream(spark, root, "task_events", max_files).where(F.col("state") == "SUCCESS")
             .select(F.col("dag_id").alias("up_dag_id"), F.col("task_id").alias("up_task_id"),
                     F.col("logical_date").alias("up_logical_date"), F.col("run_id").alias("up_run_id"),
-                    F.col("end_ts").alias("up_end_ts"))
+                    utc_instant(F.col("event_at")).alias("up_end_ts"))
             .withWatermark("up_end_ts", lookback))
     cond = F.expr(f"""external_dag_id = up_dag_id AND external_task_id = up_task_id
                       AND logical_date = up_logical_date
                       AND up_end_ts >= start_ts - INTERVAL {lookback}
                       AND up_end_ts <= start_ts + INTERVAL {max_wait}""")
-    released = sensors.join(done, cond).select(
+    released = waiting.join(done, cond).select(
         "dag_id", "run_id", "task_id", "attempt", "external_dag_id", "external_task_id", "logical_date",
         "start_ts", "up_run_id", "up_end_ts",
         ((F.unix_millis("up_end_ts") - F.unix_millis("start_ts")) / 1000.0).alias("wait_s"))
@@ -218,7 +213,11 @@ def start_readiness_join(spark: SparkSession, root: str, out: str, max_wait: str
     return _run(writer, trigger, f"{out}/released")
 
 
-def readiness_join(spark: SparkSession, root: str, out: str, max_wait: str = "2 hours", lookback: str = "1 day",
+def readiness_join(spark: SparkSession, root: str, out: str, max_wait: str = "2 days", lookback: str = "1 day",
                    trigger: str | None = None) -> DataFrame:
     _finish(start_readiness_join(spark, root, out, max_wait, lookback, trigger), trigger)
-    return spark.read.parquet(f"{out}/released")
+    found = spark.read.parquet(f"{out}/released")
+    # the earliest success counts, and of several attempts the one that waited for it least
+    first = F.min(F.struct("up_end_ts", "wait_s", "attempt", "up_run_id", "start_ts", "external_dag_id",
+                           "external_task_id", "logical_date")).alias("r")
+    return found.groupBy("dag_id", "run_id", "task_id").agg(first).select("dag_id", "run_id", "task_id", "r.*")

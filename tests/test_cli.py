@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from embudo.__main__ import available_jobs
+from embudo.__main__ import available_jobs, typed
 
 
 def test_catalogue_has_every_job():
@@ -15,6 +15,10 @@ def test_catalogue_has_every_job():
     assert not any(n.startswith("_") for n in names)
 
 
+def test_parameters_take_the_type_of_their_default():
+    assert typed("3", 2) == 3 and typed("7,8", (7,)) == (7, 8) and typed("2026-02-28", None) == "2026-02-28"
+
+
 def test_runs_a_job_into_parquet(sf001, scratch):
     out = f"{scratch}/spine"
     subprocess.run([sys.executable, "-m", "embudo", "calendar_spine", "--root", sf001, "--param",

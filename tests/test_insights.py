@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from embudo import jobs
-from embudo.functions.columns import normalise_mail
-from tests.conftest import rows
+from embudo.functions.columns import normalise_mail, parse_long_strict
+from tests.conftest import data_dir, rows
 
 
 def test_top_active_brokers_brute_force(spark, sf001):
@@ -84,12 +84,12 @@ def test_identity_clusters_union_find(spark, sf001):
     assert got == expected
 
 
-def test_classifier_beats_majority_on_held_out_runs(spark, sf001):
-    p = jobs.attempt_failure_classifier(spark, sf001).where("split = 'test'").toPandas()
-    assert len(p) > 0 and p["p_fail"].between(0, 1).all()
-    accuracy = (p["label"] == p["prediction"]).mean()
-    majority = max(p["label"].mean(), 1 - p["label"].mean())
-    assert accuracy >= majority - 0.05
+def test_classifier_ranks_failures_on_held_out_runs(spark):
+    p = jobs.attempt_failure_classifier(spark, f"{data_dir()}/sf0.1").where("split = 'test' and label is not null").toPandas()
+    failed, fine = p[p.label == 1].p_fail.to_numpy(), p[p.label == 0].p_fail.to_numpy()
+    above = (failed[:, None] > fine).mean() + (failed[:, None] == fine).mean() / 2
+    assert above >= 0.6
+    assert (p[p.label == 1].prediction == 1).mean() > 0
 
 
 def test_apply_callable_error_column_and_failure(spark, sf001):
@@ -102,7 +102,7 @@ def test_apply_callable_error_column_and_failure(spark, sf001):
     assert all(r["parsed_id"] == int(r["broker_id"].strip()) for r in good)
     assert bad.where("broker_id is null").count() == out.where("broker_id is null").count()
     with pytest.raises(PythonException):
-        jobs.apply_callable(spark, sf001, on_error="fail").collect()
+        jobs.apply_callable(spark, sf001, on_error="fail").count()
 
 
 def test_custom_transform_greeting(spark, sf001):
@@ -141,3 +141,18 @@ def test_duration_quantile_ranks_within_tolerance(spark):
             hi = sum(v <= got for v in values)
             target = q * n
             assert lo - tolerance <= target <= hi + tolerance, (r["dag_id"], r["task_id"], q, got, lo, hi, n)
+
+
+def test_flag_ranking_is_sorted_by_several_tasks(spark, sf001):
+    ranked = jobs.scorecard_flag_ranking(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = ranked.select(jobs.F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
+
+
+def test_ids_with_a_line_break_are_no_ids(spark):
+    df = spark.createDataFrame([("7",), ("7\n",), ("-7",)], "i string")
+    assert [r[0] for r in df.select(parse_long_strict(df.i)).collect()] == [7, None, -7]

@@ -4,13 +4,13 @@
 import pytest
 
 from embudo import jobs
-from embudo.plans import history_sql, scorecard_sql
+from embudo.plans import activity_sql, history_sql
 from embudo.streaming import streams_sql
 from tests.conftest import rows
 from tests.oracle import diff, duckdb_rows
 
-CASES = [(scorecard_sql, n) for n in ["activity_in_hours", "top_active_brokers", "custom_transform",
-                                      "activity_daily_partitions", "scorecard_daily_publish",
+CASES = [(activity_sql, n) for n in ["activity_in_hours", "top_active_brokers",
+                                      "activity_daily_partitions",
                                       "broker_identity_clusters"]] + \
         [(history_sql, n) for n in ["run_overlap", "lineage_closure", "task_topo_levels", "dag_critical_path"]] + \
         [(streams_sql, n) for n in ["stream_file_arrival", "stream_broker_day_counts", "stream_log_ingest",

@@ -73,14 +73,3 @@ def test_cron_minutes_match_python(spark, fields):
         return sorted(out)
     df = spark.createDataFrame([(f,) for f in fields], "f string")
     assert [r[0] for r in df.select(cron_values(F.col("f"), 0, 59)).collect()] == [ref(f) for f in fields]
-
-
-def test_directory_same_above_the_broadcast_limit(spark, sf001, odd):
-    from embudo.functions import normalise_mail as nm
-    from embudo.operators.windows import latest_per_key
-    for root in (sf001, odd):
-        a = jobs.Tables(spark, root).broker_activity
-        ties = [("b_mail", nm(F.col("b_mail"))), ("correo_comercial", nm(F.col("b_commercial")))]
-        filtered = latest_per_key(a, "broker_id", "date", ties)
-        aggregated = latest_per_key(a, "broker_id", "date", ties, key_limit=0)
-        assert diff(rows(filtered), rows(aggregated)) == ""

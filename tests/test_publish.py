@@ -3,8 +3,10 @@
 import datetime as dt
 
 from embudo import jobs
+from embudo.operators.partitions import overwrite_partitions
 from tests.conftest import rows
 from tests.oracle import diff
+from tests.tables import write_tables
 
 
 def test_activity_partitions_replace_only_loaded_days(spark, sf001, scratch):
@@ -28,3 +30,20 @@ def test_scorecard_publish_is_idempotent(spark, sf001, scratch):
         "broker_con_gestion", "as_of")
     assert diff(rows(expected), first) == ""
     assert spark.read.parquet(scratch).count() == len(first)
+
+
+def test_days_emptied_at_the_source_are_emptied_in_the_table(spark, scratch):
+    # made-up activity on three days; the second load lacks the middle one
+    acts = [(1, "a@x.co", "r@x.co", dt.datetime(2024, 1, d), "oferta", dt.datetime(2024, 1, d)) for d in (1, 2, 3) for _ in range(9)]
+    first = write_tables(spark, f"{scratch}/1", broker_activity=acts)
+    second = write_tables(spark, f"{scratch}/2", broker_activity=[a for a in acts if a[3].day != 2])
+    days = (dt.date(2024, 1, 1), dt.date(2024, 1, 3))
+    assert jobs.activity_daily_partitions(spark, first, *days, out=f"{scratch}/t").count() == 27
+    assert jobs.activity_daily_partitions(spark, second, *days, out=f"{scratch}/t").count() == 18
+
+
+def test_files_per_day_do_not_grow_with_tasks(spark, sf001, scratch):
+    rows_ = jobs.Tables(spark, sf001).broker_activity.where("date is not null").repartition(8)
+    overwrite_partitions(rows_.withColumn("day", jobs.F.to_date("date")), scratch, "day")
+    files = spark.read.parquet(scratch).select("day", jobs.F.input_file_name().alias("f")).distinct()
+    assert files.groupBy("day").count().agg(jobs.F.max("count")).first()[0] == 1

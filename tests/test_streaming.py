@@ -6,12 +6,15 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from embudo import jobs
 from embudo.sources import logs as L
+from embudo.sources.tables import SCHEMAS
 from embudo.streaming import jobs as stj
 from tests.conftest import rows
 from tests.oracle import diff
+from tests.tables import write_tables
 
 ACTIVITY = pa.schema([("broker_id", pa.int64()), ("b_mail", pa.string()), ("b_commercial", pa.string()),
                       ("date", pa.timestamp("us")), ("type", pa.string()), ("loaded_at", pa.timestamp("us"))])
@@ -76,26 +79,39 @@ def test_stream_results_equal_batch(spark, sf001, scratch):
     assert diff(rows(t.broker_activity), rows(landed)) == ""
 
 
-def test_readiness_join_equals_batch_join(spark, scratch):
-    root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    t = jobs.Tables(spark, root)
-    facts = L.attempt_facts(t.task_logs)
-    sensors = (t.dag_tasks.where("external_dag_id is not null and external_task_id is not null")
-               .select("dag_id", "task_id", "external_dag_id", "external_task_id").distinct())
-    s = facts.where("start_ts is not null").join(sensors, ["dag_id", "task_id"]).alias("s")
-    u = facts.where("state = 'SUCCESS' and end_ts is not null").alias("u")
-    cond = ("s.external_dag_id = u.dag_id AND s.external_task_id = u.task_id AND s.logical_date = u.logical_date "
-            "AND u.end_ts >= s.start_ts - INTERVAL 1 day AND u.end_ts <= s.start_ts + INTERVAL 2 hours")
-    expected = s.join(u, jobs.F.expr(cond)).select("s.dag_id", "s.run_id", "s.task_id", "s.attempt", "u.run_id")
-    got = jobs.stream_readiness_join(spark, root, out=f"{scratch}/r").select(
-        "dag_id", "run_id", "task_id", "attempt", "up_run_id")
-    assert diff(rows(expected), rows(got)) == ""
-
-
-def test_folder_tables_stream_from_their_folder(spark, sf001, scratch):
+def test_readiness_join_releases_each_run_once(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+
+    def wait(run, started, attempt=1):
+        return ("job", run, "wait", attempt, day, "up", "load", started)
+
+    def done(ended, state="SUCCESS"):
+        return ("up", "load", "u1", day, state, ended)
+
+    inbox = f"{scratch}/in"
+    # made-up runs: one waits an hour, one restarts, one begins after the success is too old
+    write_tables(spark, inbox, sensor_starts=[
+        wait("r1", day), wait("r2", day), wait("r2", day + dt.timedelta(minutes=30), 2),
+        wait("late", day + dt.timedelta(days=5))])
+    assert rows(stj.readiness_join(spark, inbox, f"{scratch}/out")) == []
+    spark.createDataFrame([done(day + dt.timedelta(minutes=5), "FAILED"), done(day + dt.timedelta(hours=1)),
+                           done(day + dt.timedelta(hours=2))], SCHEMAS["task_events"]).write.mode("append").parquet(
+        f"{inbox}/task_events.parquet")
+    # the stream restarts between the two sides
+    got = stj.readiness_join(spark, inbox, f"{scratch}/out").collect()
+    assert sorted((r["run_id"], r["attempt"], r["wait_s"]) for r in got) == [("r1", 1, 3600.0), ("r2", 2, 1800.0)]
+
+
+def test_readiness_join_releases_runs_of_the_sample(spark, sf001, scratch):
+    got = jobs.stream_readiness_join(spark, sf001, out=scratch)
+    assert 0 < got.count() == got.select("dag_id", "run_id", "task_id").distinct().count()
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_folder_tables_stream_from_their_folder(spark, sf001, scratch, scheme):
     source = jobs.Tables(spark, sf001).broker_activity
     source.repartition(3).write.parquet(f"{scratch}/tables/broker_activity.parquet")
-    landed = stj.file_arrival(spark, f"{scratch}/tables", f"{scratch}/out")
+    landed = stj.file_arrival(spark, f"{scheme}{scratch}/tables", f"{scratch}/out")
     assert diff(rows(source), rows(landed)) == ""
 
 
