@@ -76,10 +76,7 @@ def find(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     rows = docs.select(*row_key(doc_id, text), F.col(text).alias("text"))
 
     words = rows.withColumn("hashes", word_hashes(F.col("text"))).drop("text")
-    looked = F.transform("prints", lambda p: F.struct(F.lit(WINDOW).alias("length"), p.alias("print")))
-    if short:
-        looked = F.concat(looked, *[F.transform(_runs("hashes", n), lambda p, n=n: F.struct(
-            F.lit(n).alias("length"), p.alias("print"))) for n in short])
+    looked = F.concat(_labelled(F.col("prints"), WINDOW), *[_labelled(_runs("hashes", n), n) for n in short])
     # no hint: the items' prints are broadcast if they are small and joined by shuffling if not
     found = (with_fingerprints(words).select(*KEY, F.size("hashes").alias("n_words"), F.explode_outer(looked).alias("p"))
              .select(*KEY, "n_words", "p.*")
@@ -108,6 +105,10 @@ def find(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>"))))
 
 
+def _labelled(prints: Column, length: int) -> Column:
+    return F.transform(prints, lambda p: F.struct(F.lit(length).alias("length"), p.alias("print")))
+
+
 def _runs(hashes: str, length: int) -> Column:
     """Like :func:`sequences`, hashed as the whole of a short item is."""
     n = F.greatest(F.size(hashes) - (length - 1), F.lit(0))
