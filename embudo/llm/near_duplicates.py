@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embudo.llm.rows import join_spread
 from embudo.llm.words import small_batches, texts_of
 from embudo.operators.graph import connected_components
 from embudo.session import materialise
@@ -127,9 +128,9 @@ def groups_in_block(sets: list[np.ndarray]) -> np.ndarray:
 
 def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(class, link): classes that share a link are connected by documents with enough overlap."""
-    classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    looked = materialise(classes.select("class", "n_shingles", F.explode("keys").alias("key")))
+    classes = materialise(signed.where(F.col("class").isNotNull()).groupBy("class").agg(
+        F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
+    looked = classes.select("class", "n_shingles", F.explode("keys").alias("key"))
     # similar texts meet under many keys; keys with the same members are kept once
     buckets = (looked.groupBy("key").agg(
         F.count("*").alias("n"), F.sum("n_shingles").alias("elements"), F.bit_xor(F.xxhash64("class")).alias("x"),
@@ -174,7 +175,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     named = members.join(components, "class", "left").withColumn("component", F.coalesce("label", "class"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("n").alias("size")).where("size > 1")
     groups = named.join(least, "component").select("class", "component_id")
-    return (signed.drop("keys").join(groups, "class", "left")
+    return (join_spread(signed.drop("keys"), groups, "class", "doc_id")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embudo.llm.rows import KEY, drop_rows, row_key
+from embudo.llm.rows import KEY, drop_rows, join_spread, row_key
 from embudo.session import materialise
 
 #: Characters that separate words: space and the ASCII controls from tab to carriage return.
@@ -87,8 +87,7 @@ def judge(docs: DataFrame, host_limit: float = 0.8, **columns: str) -> DataFrame
     """The measures of every row plus ``kept``: false if its own text or its host failed."""
     measured = materialise(measure(docs, **columns))
     bad = rejected_hosts(measured, host_limit).select("host", F.lit(True).alias("bad"))
-    # few hosts are rejected; adaptive execution broadcasts them if they are small and splits large hosts if not
-    return (measured.join(bad, "host", "left")
+    return (join_spread(measured, bad, "host", "text_hash")
             .withColumn("kept", ~F.col("base_failed") & F.col("bad").isNull()).drop("bad"))
 
 

@@ -24,3 +24,13 @@ def drop_rows(docs: DataFrame, bad: DataFrame, doc_id: str, text: str) -> DataFr
     """The rows of ``docs`` that ``bad`` doesn't list by ``KEY``, with their own columns."""
     rows = docs.select(F.struct("*").alias("row"), *row_key(doc_id, text))
     return join_rows(rows, bad.select(*KEY), "left_anti").select("row.*")
+
+
+def join_spread(large: DataFrame, small: DataFrame, on: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Left join that deals the rows of each key out to ``parts`` tasks.
+
+    For keys that can hold a large share of all rows. ``small`` has a row per key at most and is repeated.
+    """
+    dealt = large.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"))
+    return dealt.join(copies, [on, "_part"], "left").drop("_part")
