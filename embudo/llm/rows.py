@@ -32,5 +32,5 @@ def join_spread(large: DataFrame, small: DataFrame, on: str, spread_by: str, par
     For keys that can hold a large share of all rows. ``small`` has a row per key at most and is repeated.
     """
     dealt = large.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
-    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"))
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return dealt.join(copies, [on, "_part"], "left").drop("_part")
