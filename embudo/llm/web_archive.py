@@ -33,9 +33,13 @@ INDEX = ("url_key string, captured string, page_id long, payload_bytes long, pay
 
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 of a text in base 32. Twenty bits, five hexadecimal digits, make four of its letters."""
-    digits = F.sha1(payload)
-    parts = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
-    return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    def letters(digits: Column) -> Column:
+        parts = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+        return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    # as the element of an array the digest is computed once and not for each of its parts
+    return F.element_at(F.transform(F.array(F.sha1(payload)), letters), 1)
 
 
 def write(pages: DataFrame, path: str, captured: str, page_id: str = "page_id", url: str = "url", html: str = "html",
