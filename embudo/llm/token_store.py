@@ -46,8 +46,9 @@ class WordIds:
 
     def word_ids(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
-        # a full stop or comma after letters is a token of its own, so the word is shared with its bare form
-        ends = [text[-1] if text[-1:] in (".", ",") and text[:-1].isalpha() else "" for text in texts]
+        # a full stop or comma after letters is a token of its own, so the word is shared with its bare form;
+        # beyond ASCII a letter's lower case can end in a sign that joins the stop
+        ends = [text[-1] if text[-1:] in (".", ",") and text.isascii() and text[:-1].isalpha() else "" for text in texts]
         stems = [text[:-1] if end else text for text, end in zip(texts, ends)]
         stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
         ask = list({*stems, ".", ","})

@@ -17,7 +17,7 @@ from embudo.llm import pieces, quality, token_counts, token_store
 FOLDER = os.environ["TOKENIZER_DIR"]
 BPE, WORDS = f"{FOLDER}/piece_bpe_32k.model", f"{FOLDER}/word_bpe_49k.json"
 ODD = [None, "", " ", "  a  b ", "\n\nx", "a\n b", "▁", "a▁b ▁", "日本語 テスト", "😀 x😀", "<s>a</s> <|endoftext|>", "É́ Σ ΑΣ.",
-       "don't \tx\r\ny z,", "x" * 3000, "\x00a", "The the THE. the, ", "a" + " " * 40 + "b"]
+       "don't \tx\r\ny z,", "x" * 3000, "\x00a", "The the THE. the, ", "a" + " " * 40 + "b", "İ, x."]
 TEXT = st.text(alphabet="ab eé.,\n▁T1'日<|>", max_size=40)
 
 
