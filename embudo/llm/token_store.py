@@ -20,11 +20,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embudo.llm.words import Memo, map_words, small_batches, split_words
+from embudo.llm.words import Memo, byte_kinds, map_words, small_batches, split_words
 
 CHUNKS = ("shard int, chunk int, first long, doc_ids array<long>, lengths array<long>, "
           "n_ids long, planes array<binary>")
@@ -43,22 +44,20 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words = Tokenizer.from_file(path), Memo(self.word_ids)
+        self.kinds = byte_kinds([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
 
     def word_ids(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        # a full stop or comma after letters is a token of its own, so the word is shared with its bare form;
-        # beyond ASCII a letter's lower case can end in a sign that joins the stop
-        ends = [text[-1] if text[-1:] in (".", ",") and text.isascii() and text[:-1].isalpha() else "" for text in texts]
-        stems = [text[:-1] if end else text for text, end in zip(texts, ends)]
-        stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
-        ask = list({*stems, ".", ","})
-        ids = {text: array("I", found.ids).tobytes()
-               for text, found in zip(ask, self.tokenizer.encode_batch_fast(ask, add_special_tokens=False))}
-        return [ids[stem] + ids[end] if end else ids[stem] for stem, end in zip(stems, ends)]
+        bare = [word.strip() for word in words]
+        bare = [word.lower() if word.isalpha() else word for word in bare]  # bytes: ASCII letters only
+        ask = list(set(bare))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in ask], add_special_tokens=False)
+        ids = {word: array("I", one.ids).tobytes() for word, one in zip(ask, found)}
+        return list(map(ids.__getitem__, bare))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text begins and ends among them."""
-        return map_words(split_words(texts), self.words, "<u4")
+        texts = pc.replace_substring(texts, "\n", " ")  # so that a word has one form after either
+        return map_words(split_words(texts, self.kinds), self.words, "<u4")
 
 
 @cache

@@ -76,9 +76,35 @@ CUT = b"\xff"
 MARK = "▁"
 
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    """The words between spaces and line breaks, as UTF-8; some may be empty."""
-    return pc.split_pattern(pc.replace_substring(texts.cast(pa.binary()), b"\n", b" "), b" ")
+BLANK, LETTER, SIGN = 1, 2, 3
+
+
+def byte_kinds(inside: list[str]) -> np.ndarray:
+    """What each byte is to :func:`split_words`; ``inside`` holds strings that must stay whole."""
+    kinds = np.zeros(256, np.uint8)
+    for b in range(128):
+        kinds[b] = BLANK if chr(b) in " \t\n\v\f\r" else LETTER if chr(b).isalpha() else SIGN if 33 <= b < 127 and not chr(b).isdigit() else 0
+    for text in inside:
+        for before, sign in zip(text, text[1:]):
+            if before.isalpha() and sign.isascii() and not sign.isalpha():
+                kinds[ord(sign)] = 0
+    return kinds
+
+
+def split_words(texts: pa.Array, kinds: np.ndarray) -> pa.ListArray:
+    """Cuts texts before each run of blanks and before each sign that follows an ASCII letter.
+
+    The words are UTF-8 with the blanks before them, and lie in the memory of ``texts``.
+    """
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int32)[texts.offset:texts.offset + len(texts) + 1] if ends else np.zeros(1, np.int32)
+    kind = kinds[np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]]
+    first = np.zeros(len(kind) + 1, bool)
+    first[1:-1] = (kind[1:] == BLANK) & (kind[:-1] != BLANK) | (kind[1:] == SIGN) & (kind[:-1] == LETTER)
+    first[ends - ends[0]] = True
+    cuts = np.flatnonzero(first).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts + ends[0]), data or pa.py_buffer(b"")])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, ends - ends[0]).astype(np.int32), words)
 
 
 def split_parts(texts: pa.Array, marks_are_spaces: bool) -> pa.ListArray:
