@@ -10,11 +10,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from embudo import jobs
+from embudo.plans.settings import ReportSettings
 from embudo.session import RECOMMENDED_CONF
+from embudo.sources import Source
 
 
 def available_jobs() -> dict:
@@ -30,25 +33,38 @@ def typed(text: str, default):
     return type(default)(text) if isinstance(default, (int, float)) else text
 
 
+def arguments(job, given: dict[str, str]) -> dict:
+    """Keyword arguments for ``job`` from parameters as text; report settings are gathered in ``settings``."""
+    known = inspect.signature(job).parameters
+    tunable = {f.name: f.default for f in fields(ReportSettings)} if "settings" in known else {}
+    found = {name: typed(text, known[name].default if name in known else None)
+             for name, text in given.items() if name not in tunable}
+    tuned = {name: typed(text, tunable[name]) for name, text in given.items() if name in tunable}
+    return found | ({"settings": ReportSettings(**tuned)} if tuned else {})
+
+
 def main(argv: list[str] | None = None) -> int:
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="embudo", description="Run one job over a folder of tables.")
     parser.add_argument("job", choices=sorted(catalogue))
-    parser.add_argument("--root", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--root", help="folder holding <table>.parquet")
+    parser.add_argument("--schema", help="catalog schema holding the tables, instead of --root")
+    parser.add_argument("--logs", help="folder of the scheduler's log tree, instead of the table task_logs")
     parser.add_argument("--out", help="folder to write the result to as Parquet (overwritten)")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
-                        help="job parameter, e.g. as_of=2026-02-28 (repeatable)")
+                        help="job parameter or report setting, e.g. as_of=2026-02-28 (repeatable)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
+    if not (args.root or args.schema or args.logs):
+        parser.error("one of --root, --schema and --logs is needed")
 
-    job = inspect.signature(catalogue[args.job]).parameters
-    params = {name: typed(value, job[name].default if name in job else None)
-              for name, value in (p.split("=", 1) for p in args.param)}
+    source = Source(args.root, args.schema, args.logs) if args.schema or args.logs else args.root
+    params = arguments(catalogue[args.job], dict(p.split("=", 1) for p in args.param))
     builder = SparkSession.builder.appName(f"embudo-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = catalogue[args.job](spark, args.root, **params)
+    result = catalogue[args.job](spark, source, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,6 +1,7 @@
 """One entry point per job: ``job(spark, root, **params) -> DataFrame``.
 
-``root`` is the folder holding the input tables as ``<name>.parquet``. Jobs that
+``root`` is the folder holding the input tables as ``<name>.parquet``; batch jobs also take a
+:class:`embudo.sources.Source` that names a catalog schema or a log folder. Jobs that
 publish tables or keep streaming state write under ``spark.checkpoint.dir``
 (see :func:`embudo.session.work_path`) unless an output path is given.
 ``as_of`` is the run day: always an explicit parameter, never the wall clock.
@@ -23,6 +24,7 @@ from embudo.plans import quality as qa
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
+from embudo.plans.settings import DEFAULTS, ReportSettings
 from embudo.session import ensure_checkpoints, materialise, work_path
 from embudo.sources import Tables
 from embudo.sources import logs as L
@@ -130,24 +132,26 @@ def funnel_diagnosis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return w.select("broker", "comercial", "date", sc.funnel_diagnosis().alias("tipo_error"))
 
 
-def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                   settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Scored funnel rows with team score, tier, diagnosis and broker id."""
     directory, f = _shared_funnel(Tables(spark, root), _as_date(as_of))
-    return sc.scorecard_core(directory, f).select(
+    return sc.scorecard_core(directory, f, settings).select(
         "broker_id", *sc.FUNNEL_COLUMNS, "puntaje_individual", "puntaje_grupal", "categoria", "tipo_error")
 
 
-def _scorecard_rows(spark: SparkSession, root: str, as_of) -> DataFrame:
+def _scorecard_rows(spark: SparkSession, root: str, as_of, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The scorecard's 31 columns, unordered."""
     t, as_of = Tables(spark, root), _as_date(as_of)
     directory, f = _shared_funnel(t, as_of)
-    return wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of))
+    return wl.with_flags(sc.scorecard_core(directory, f, settings), wl.worklist(t, as_of, settings))
 
 
-def broker_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def broker_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                     settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The flagship daily scorecard: 31 columns ordered by broker id (NULLs first) and day."""
-    return _scorecard_rows(spark, root, as_of).orderBy(F.col("broker_id").asc_nulls_first(),
-                                                      F.col("date").asc_nulls_first())
+    return _scorecard_rows(spark, root, as_of, settings).orderBy(F.col("broker_id").asc_nulls_first(),
+                                                                F.col("date").asc_nulls_first())
 
 
 def scorecard_flag_combinations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -165,9 +169,10 @@ def scorecard_flag_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
             .orderBy(F.col("check").desc(), "broker_id", "date", "broker"))
 
 
-def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                        settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Monthly roll-up of the scorecard per rep for management review."""
-    s = _scorecard_rows(spark, root, as_of)
+    s = _scorecard_rows(spark, root, as_of, settings)
     flagged = F.greatest(*[F.col(c) for c in wl.FLAG_COLUMNS]) > 0
     return (s.groupBy("comercial", F.trunc("date", "month").alias("month"))
             .agg(F.count_distinct("broker").alias("brokers"),
@@ -219,9 +224,10 @@ def recent_contacts(spark: SparkSession, root: str) -> DataFrame:
     return wl.recent_contacts(Tables(spark, root).broker_contacts)
 
 
-def broker_followup_worklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def broker_followup_worklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                             settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Daily work list with the four follow-up flags."""
-    return wl.broker_followup_worklist(Tables(spark, root), _as_date(as_of))
+    return wl.broker_followup_worklist(Tables(spark, root), _as_date(as_of), settings)
 
 
 # --- job schedules and run history ------------------------------------------------------------
@@ -406,13 +412,14 @@ def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(1
     return parts.read_partitions(spark.read.schema(rows.schema), out, "activity_day", lo=lo, hi=hi)
 
 
-def scorecard_daily_publish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def scorecard_daily_publish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None,
+                            settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Scheduled daily run: computes the scorecard for ``as_of`` and publishes it partitioned by
     day, replacing exactly the days it recomputes; returns those days read back."""
     t, as_of = Tables(spark, root), _as_date(as_of)
     out = out or work_path(spark, "scorecard_daily_publish", root)
     directory, f = _shared_funnel(t, as_of)
-    result = wl.with_flags(sc.scorecard_core(directory, f), wl.worklist(t, as_of)).withColumn(
+    result = wl.with_flags(sc.scorecard_core(directory, f, settings), wl.worklist(t, as_of, settings)).withColumn(
         "as_of", F.lit(as_of))
     ensure_checkpoints(spark)
     result = result.checkpoint(eager=True)

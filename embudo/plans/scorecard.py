@@ -31,24 +31,11 @@ from pyspark.sql import functions as F
 
 from embudo.functions import day_of, normalise_mail, recent_ts
 from embudo.operators.windows import latest_per_key
+from embudo.plans.settings import DEFAULTS, ReportSettings
 
 # Activity types counted by the funnel (exact, case- and space-sensitive).
 LOGIN, VISIT_BOOKED, OFFER = "Logueo", "visita agendada", "oferta"
 
-# Weights of the team benchmarks: mean logins, leads per visit, offers per visit, closings per offer.
-W_LOGINS, W_LEADS, W_OFFERS, W_CLOSINGS = 0.15, 0.10, 0.10, 0.65
-
-# Diagnosis labels in priority order, and the share of the team value below which a stage is weak.
-DIAGNOSIS_SHARE = 0.4
-LOW_LOGINS = "No ingresa al portal"
-LOW_LEADS = "Pocos clientes - Problema de Leads"
-LOW_OFFERS = "Visita pero no oferta - Problema de perfilamiento"
-LOW_CLOSINGS = "Oferta pero no cierra - Problema de cierre"
-HEALTHY = "Va bien - Motivalo !!"
-
-# Performance tiers by closings against the team's mean closings that day.
-TIERS = (("Amateur", 0.25), ("Avanzado", 0.50), ("Master", 0.75), ("Senior", None))
-
 FUNNEL_COLUMNS = ["broker", "comercial", "date", "logueos", "clientes", "visitas", "ofertas", "cierres",
                   "cierres_buyer", "cieres_inmo"]
 BROKER_RATIOS = ["cvr_clientes_visitas_broker", "cvr_ofertas_visitas_broker", "cvr_cierres_ofertas_broker"]
@@ -146,17 +133,6 @@ def daily_funnel(activity_days: DataFrame, leads_days: DataFrame, buyer_days: Da
         (buyer_n + agency_n).alias("cierres"), buyer_n.alias("cierres_buyer"), agency_n.alias("cieres_inmo"))
 
 
-def funnel(tables, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(directory, daily funnel) from a :class:`embudo.sources.Tables`, lazily. Jobs that read
-    either result from several branches materialise them first (see ``embudo.jobs``)."""
-    directory = broker_directory(tables.broker_activity)
-    f = daily_funnel(daily_activity(tables.broker_activity, directory, as_of),
-                     daily_leads(tables.broker_leads, directory, as_of),
-                     daily_buyer_closings(tables.buyer_closings, as_of),
-                     daily_agency_closings(tables.agency_closings, as_of))
-    return directory, f
-
-
 # --- benchmarks and scores -----------------------------------------------------------------
 
 def team_averages(funnel_rows: DataFrame) -> DataFrame:
@@ -202,7 +178,7 @@ def _broker_ratios_over_rows(funnel_rows: DataFrame) -> DataFrame:
         ratio(sums["cierres"], sums["ofertas"]).alias(BROKER_RATIOS[2]))
 
 
-def weighted_benchmarks(funnel_rows: DataFrame) -> DataFrame:
+def weighted_benchmarks(funnel_rows: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Each funnel row with its broker ratios, team means and ratios, and weighted benchmarks.
 
     Broker ratios come from a window over the broker-day; team figures are aggregated per rep and
@@ -212,10 +188,10 @@ def weighted_benchmarks(funnel_rows: DataFrame) -> DataFrame:
     w = _broker_ratios_over_rows(funnel_rows).join(team_figures(funnel_rows), ["comercial", "date"], "left")
     return w.select(
         *FUNNEL_COLUMNS, *BROKER_RATIOS, *TEAM_RATIOS, *TEAM_MEANS,
-        (F.col("promedio_logs") * W_LOGINS).alias("P_promedio_logs"),
-        (F.col("cvr_visitas_clientes_comercial") * W_LEADS).alias("P_cvr_visitas_clientes_comercial"),
-        (F.col("cvr_ofertas_visitas_comercial") * W_OFFERS).alias("P_cvr_ofertas_visitas_comercial"),
-        (F.col("cvr_cierres_ofertas_comercial") * W_CLOSINGS).alias("P_cvr_cierres_ofertas_comercial"))
+        (F.col("promedio_logs") * settings.weight_logins).alias("P_promedio_logs"),
+        (F.col("cvr_visitas_clientes_comercial") * settings.weight_leads).alias("P_cvr_visitas_clientes_comercial"),
+        (F.col("cvr_ofertas_visitas_comercial") * settings.weight_offers).alias("P_cvr_ofertas_visitas_comercial"),
+        (F.col("cvr_cierres_ofertas_comercial") * settings.weight_closings).alias("P_cvr_cierres_ofertas_comercial"))
 
 
 def broker_score(benchmarks: DataFrame) -> DataFrame:
@@ -231,40 +207,40 @@ def team_best_score(scored: DataFrame) -> DataFrame:
     return scored.groupBy("comercial").agg(F.max("puntaje_individual").alias("puntaje_grupal"))
 
 
-def performance_tier(closings: Column, team_mean: Column) -> Column:
+def performance_tier(closings: Column, team_mean: Column, settings: ReportSettings = DEFAULTS) -> Column:
     """Tier by closings against the team mean; overlapping ranges resolve to the first match
     and a NULL mean gives NULL."""
-    (amateur, a), (advanced, b), (master, c), (senior, _) = TIERS
+    (amateur, advanced, master, senior), (a, b, c) = settings.tiers, settings.tier_limits
     return (F.when(closings < team_mean * a, amateur)
             .when(closings.between(team_mean * a, team_mean * b), advanced)
             .when(closings.between(team_mean * b, team_mean * c), master)
             .when(closings > team_mean * c, senior))
 
 
-def funnel_diagnosis(row_share: float = DIAGNOSIS_SHARE) -> Column:
-    """Names the first funnel stage strictly below ``row_share`` of the unweighted team value."""
-    s = F.lit(row_share)
-    return (F.when(F.col("logueos") < F.col("promedio_logs") * s, LOW_LOGINS)
-            .when(F.col("cvr_clientes_visitas_broker") < F.col("cvr_visitas_clientes_comercial") * s, LOW_LEADS)
-            .when(F.col("cvr_ofertas_visitas_broker") < F.col("cvr_ofertas_visitas_comercial") * s, LOW_OFFERS)
-            .when(F.col("cvr_cierres_ofertas_broker") < F.col("cvr_cierres_ofertas_comercial") * s, LOW_CLOSINGS)
-            .otherwise(HEALTHY))
+def funnel_diagnosis(settings: ReportSettings = DEFAULTS) -> Column:
+    """Names the first funnel stage strictly below ``weak_share`` of the unweighted team value."""
+    s = F.lit(settings.weak_share)
+    return (F.when(F.col("logueos") < F.col("promedio_logs") * s, settings.low_logins)
+            .when(F.col("cvr_clientes_visitas_broker") < F.col("cvr_visitas_clientes_comercial") * s, settings.low_leads)
+            .when(F.col("cvr_ofertas_visitas_broker") < F.col("cvr_ofertas_visitas_comercial") * s, settings.low_offers)
+            .when(F.col("cvr_cierres_ofertas_broker") < F.col("cvr_cierres_ofertas_comercial") * s, settings.low_closings)
+            .otherwise(settings.healthy))
 
 
-def scored_rows(funnel_rows: DataFrame) -> DataFrame:
+def scored_rows(funnel_rows: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Weighted benchmarks plus individual score, tier and diagnosis (no team score yet)."""
-    return (broker_score(weighted_benchmarks(funnel_rows))
-            .withColumn("categoria", performance_tier(F.col("cierres"), F.col("promedio_cierres_comercial")))
-            .withColumn("tipo_error", funnel_diagnosis()))
+    tier = performance_tier(F.col("cierres"), F.col("promedio_cierres_comercial"), settings)
+    return (broker_score(weighted_benchmarks(funnel_rows, settings))
+            .withColumn("categoria", tier).withColumn("tipo_error", funnel_diagnosis(settings)))
 
 
-def scorecard_core(directory: DataFrame, funnel_rows: DataFrame) -> DataFrame:
+def scorecard_core(directory: DataFrame, funnel_rows: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Scored rows with the team score and the broker id recovered by e-mail (columns 1-27).
 
     Every directory row whose e-mail equals the row's broker is attached (shared e-mails
     multiply rows); none gives a NULL id, so a padded activity e-mail gets no id.
     """
-    return attach_team_and_ids(scored_rows(funnel_rows), directory)
+    return attach_team_and_ids(scored_rows(funnel_rows, settings), directory)
 
 
 def attach_team_and_ids(scored: DataFrame, directory: DataFrame) -> DataFrame:

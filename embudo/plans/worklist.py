@@ -22,14 +22,7 @@ from pyspark.sql import functions as F
 
 from embudo.functions import day_of, parse_long_strict
 from embudo.operators.windows import calendar_sum, next_row_sum, running_sum
-
-# Lead statuses that count as open (exact; note the empty string and the four leading spaces).
-OPEN_STATUSES = ["", "buscando", "interesado-ver mas opciones", "interesado-volver a llamar",
-                 "    pendiente aprobacion habicredit", "segunda visita", "interesado-inmueble vendido"]
-# Lead status that counts as postponed.
-POSTPONED_STATUS = "aplazado"
-# Visit statuses still pending (NULL also counts as pending).
-PENDING_VISIT_STATUSES = ["Confirmada", "Reagendada"]
+from embudo.plans.settings import DEFAULTS, ReportSettings
 
 FLAG_COLUMNS = ["broker_por_gestionar", "broker_con_clientes_a_gestionar", "broker_con_visitas_a_gestionar",
                 "broker_con_gestion"]
@@ -56,45 +49,45 @@ def _lead_days(leads: DataFrame, status_test) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count_s")))
 
 
-def open_leads_rolling(leads: DataFrame) -> DataFrame:
+def open_leads_rolling(leads: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Open leads per broker and update day, summed over that day and the five days before."""
-    daily = _lead_days(leads, F.col("status").isin(OPEN_STATUSES))
+    daily = _lead_days(leads, F.col("status").isin(*settings.open_statuses))
     return calendar_sum(daily, "broker_id", "updated_at", "count_s", 5, 0, "gestion_s")
 
 
-def postponed_leads_running(leads: DataFrame) -> DataFrame:
+def postponed_leads_running(leads: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Postponed leads per broker and update day with a running total over earlier days."""
-    daily = _lead_days(leads, F.col("status") == POSTPONED_STATUS)
+    daily = _lead_days(leads, F.col("status") == settings.postponed_status)
     return running_sum(daily, "broker_id", "updated_at", "count_s", "gestion_a")
 
 
-def _attention_days(leads: DataFrame, as_of: dt.date) -> DataFrame:
+def _attention_days(leads: DataFrame, as_of: dt.date, settings: ReportSettings) -> DataFrame:
     """Distinct (broker id, update day) holding open or postponed leads, at least two calendar
     months old (month-end clamped). These are exactly the keys of the two rolling tables."""
-    flagged = F.col("status").isin(OPEN_STATUSES + [POSTPONED_STATUS])
+    flagged = F.col("status").isin(*settings.open_statuses, settings.postponed_status)
     old = day_of(F.col("updated_at")) <= F.add_months(F.lit(as_of), -2)
     return (leads.where(flagged & old & F.col("broker_id").isNotNull())
             .select("broker_id", day_of(F.col("updated_at")).alias("updated_at")).distinct())
 
 
-def stale_leads(leads: DataFrame, as_of: dt.date) -> DataFrame:
+def stale_leads(leads: DataFrame, as_of: dt.date, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Lead rows (any status, repeats kept) at least two months old whose broker-day holds open
     or postponed leads. A closed lead passes when an open one was updated that day."""
     old = leads.where(day_of(F.col("updated_at")) <= F.add_months(F.lit(as_of), -2))
     rows = old.select("broker_id", day_of(F.col("updated_at")).alias("updated_at"), "status")
-    return (rows.join(_attention_days(leads, as_of), ["broker_id", "updated_at"], "left_semi")
+    return (rows.join(_attention_days(leads, as_of, settings), ["broker_id", "updated_at"], "left_semi")
             .withColumn("client_gestion", F.lit(1).cast("long")))
 
 
-def stale_lead_days(leads: DataFrame, as_of: dt.date) -> DataFrame:
+def stale_lead_days(leads: DataFrame, as_of: dt.date, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Broker-days holding stale leads (one row each, ``client_gestion`` = 1)."""
-    return _attention_days(leads, as_of).withColumn("client_gestion", F.lit(1).cast("long"))
+    return _attention_days(leads, as_of, settings).withColumn("client_gestion", F.lit(1).cast("long"))
 
 
-def pending_visits(visits: DataFrame) -> DataFrame:
+def pending_visits(visits: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Distinct pending visits per broker and day, summed over that day and the day before;
     only broker-days with a positive sum."""
-    pending = visits.where(F.col("status").isNull() | F.col("status").isin(PENDING_VISIT_STATUSES))
+    pending = visits.where(F.col("status").isNull() | F.col("status").isin(*settings.pending_visit_statuses))
     daily = pending.groupBy("broker_id", "date").agg(F.count_distinct("id").alias("count_s"))
     return calendar_sum(daily, "broker_id", "date", "count_s", 1, 0, "gestion_s").where(F.col("gestion_s") > 0)
 
@@ -109,7 +102,7 @@ def recent_contacts(contacts: DataFrame) -> DataFrame:
     return calendar_sum(daily, "broker_id", "fecha", "count_s", 7, 0, "gestion_s")
 
 
-def worklist(tables, as_of: dt.date) -> DataFrame:
+def worklist(tables, as_of: dt.date, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Per distinct non-NULL (broker id, day) found in any source: the four 0/1 flags."""
     def tagged(df: DataFrame, day: str, flag: F.Column, slot: int) -> DataFrame:
         flags = [F.lit(0).cast("long")] * 4
@@ -120,8 +113,8 @@ def worklist(tables, as_of: dt.date) -> DataFrame:
     one = F.lit(1)
     parts = [
         tagged(followups_due(tables.broker_followups), "fecha_seguimiento", F.col("gestion_s") > 0, 0),
-        tagged(stale_lead_days(tables.broker_leads, as_of), "updated_at", one == 1, 1),
-        tagged(pending_visits(tables.broker_visits), "date", one == 1, 2),
+        tagged(stale_lead_days(tables.broker_leads, as_of, settings), "updated_at", one == 1, 1),
+        tagged(pending_visits(tables.broker_visits, settings), "date", one == 1, 2),
         tagged(recent_contacts(tables.broker_contacts), "fecha", F.col("gestion_s") > 0, 3),
     ]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
@@ -129,9 +122,9 @@ def worklist(tables, as_of: dt.date) -> DataFrame:
             .groupBy("broker_id", "date").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS]))
 
 
-def broker_followup_worklist(tables, as_of: dt.date) -> DataFrame:
+def broker_followup_worklist(tables, as_of: dt.date, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The daily work list with short flag names and their sum."""
-    w = worklist(tables, as_of)
+    w = worklist(tables, as_of, settings)
     short = ["por_gestionar", "clientes_a_gestionar", "visitas_a_gestionar", "con_gestion"]
     return w.select("broker_id", "date", *[F.col(c).alias(s) for c, s in zip(FLAG_COLUMNS, short)],
                     sum((F.col(c) for c in FLAG_COLUMNS), F.lit(0).cast("long")).alias("n_flags"))

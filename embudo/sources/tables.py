@@ -7,9 +7,14 @@ Timestamps are wall-clock UTC values without a zone (``timestamp_ntz``).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from embudo.sources.logs import read_log_tree
+
 _S, _L, _I, _B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
 _TS, _D = T.TimestampNTZType(), T.DateType()
 
@@ -53,16 +58,35 @@ def table_path(root, name: str) -> str:
     return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+@dataclass(frozen=True)
+class Source:
+    """Where batch jobs find their tables, for use in place of a folder's path.
+
+    Tables come from the catalog schema ``schema`` if it is given, else from ``folder``. With
+    ``logs``, the log tree in that folder takes the place of the table ``task_logs``.
+    """
+
+    folder: str | None = None
+    schema: str | None = None
+    logs: str | None = None
+
+
+def read_table(spark: SparkSession, root, name: str) -> DataFrame:
+    """Reads table ``name`` of ``root``, a folder's path or a :class:`Source`, with its declared schema."""
+    source = root if isinstance(root, Source) else Source(str(root))
+    if name == "task_logs" and source.logs:
+        return read_log_tree(spark, source.logs)
+    if source.schema:
+        return spark.table(f"{source.schema}.{name}").select(
+            *[F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source.folder, name))
 
 
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).broker_activity``."""
 
     def __init__(self, spark: SparkSession, root):
-        self.spark, self.root = spark, str(root)
+        self.spark, self.root = spark, root
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

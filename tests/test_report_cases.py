@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from embudo import jobs
 from embudo.plans import scorecard as sc
+from embudo.plans.settings import ReportSettings
 from tests.conftest import rows
 from tests.tables import write_tables
 
@@ -81,9 +82,9 @@ def test_worked_example_scores_tiers_and_diagnosis(spark, scratch):
     assert got["b@x.co"]["puntaje_individual"] == 0.0
     assert got["c@x.co"]["puntaje_grupal"] is None and got["c@x.co"]["puntaje_individual"] == 0.0
     assert [got[f"{k}@x.co"]["categoria"] for k in "abcd"] == ["Senior", "Amateur", None, "Avanzado"]
-    assert got["a@x.co"]["tipo_error"] == sc.HEALTHY
-    assert got["b@x.co"]["tipo_error"] == sc.LOW_LOGINS
-    assert got["c@x.co"]["tipo_error"] == sc.HEALTHY and got["d@x.co"]["tipo_error"] == sc.HEALTHY
+    assert got["a@x.co"]["tipo_error"] == ReportSettings.healthy
+    assert got["b@x.co"]["tipo_error"] == ReportSettings.low_logins
+    assert got["c@x.co"]["tipo_error"] == ReportSettings.healthy and got["d@x.co"]["tipo_error"] == ReportSettings.healthy
     assert got["a@x.co"]["P_cvr_cierres_ofertas_comercial"] == pytest.approx(0.325)
     assert got["c@x.co"]["P_promedio_logs"] is None
 
