@@ -1,8 +1,7 @@
 """Finds the licence of files from notices in them or in the directories above them.
 
-Lines that speak of a licence are compared with template notices by the cosine of their TF-IDF vectors.
-The weights come from the notices of all files. A file without a notice of its own takes the licence of
-the nearest directory above it that holds a licence file.
+A file without a notice of its own takes the licence of the nearest directory above it that holds a
+licence file that :mod:`embudo.llm.license_notices` recognises.
 
 Odd input: a null text has no notice; a null path inherits nothing; of equally similar licences the first
 by name counts; repeated rows get equal results; an empty table gives an empty result.
@@ -10,75 +9,47 @@ by name counts; repeated rows get equal results; an empty table gives an empty r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embudo.llm.license_notices import SPEAKS, recognise
+from embudo.llm.words import small_batches, texts_of
 from embudo.session import materialise
 
-#: Short standard notices by SPDX identifier.
-NOTICES = {
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"],
-}
-SPEAKS = "(?i)licen[cs]e|permission is hereby|redistribution and use"
 LICENSE_FILE = "(?i)^(licen[cs]e|copying)(\\.[a-z]+)?$"
 
 
-def terms(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit("[a-z0-9]+"), F.lit(0))
+def own_notices(files: DataFrame) -> DataFrame:
+    """(path, license, similarity) per row of (path, text), from the notices in each file alone."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = [recognise(text) for text in texts_of(batch).to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                names=["path", "license", "similarity"])
 
-def own_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
-    """(path, text_hash, license, similarity): the best match of the notices in each file, if it is good enough."""
-    spark = files.sparkSession
-    spoken = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(SPEAKS)))
-    lines = materialise(files.select("path", "text_hash", F.explode(F.array_distinct(spoken)).alias("line")))
-    counted = (lines.select("path", "text_hash", "line", F.explode(terms(F.col("line"))).alias("term"))
-               .groupBy("path", "text_hash", "line", "term").agg(F.count("*").alias("tf")))
-    notices = spark.createDataFrame([(name, n, text) for name, texts in NOTICES.items() for n, text in enumerate(texts)],
-                                    "license string, n int, notice string")
-    wanted = (notices.select("license", "n", F.explode(terms(F.col("notice"))).alias("term"))
-              .groupBy("license", "n", "term").agg(F.count("*").alias("times")))
-    n_lines = lines.count()
-    rarity = lambda n: F.log((F.lit(n_lines) + 1) / (F.coalesce(n, F.lit(0)) + 1)) + 1
-    # the templates fix how many terms are weighed, so these tables never grow
-    weights = (lines.select(F.explode(F.array_distinct(terms(F.col("line")))).alias("term"))
-               .join(F.broadcast(wanted.select("term").distinct()), "term", "left_semi").groupBy("term").count())
-    wanted = wanted.join(weights, "term", "left").withColumn("weight", rarity(F.col("count"))).drop("count")
-    length = wanted.groupBy("license", "n").agg(F.sqrt(F.sum((F.col("times") * F.col("weight")) ** 2)).alias("length"))
-    wanted = materialise(wanted.join(length, ["license", "n"]))
-    known = F.broadcast(wanted.select("term", "weight").distinct())
-    # terms that no template holds weigh as much as the rarest
-    weighed = counted.join(known, "term", "left").withColumn("value", F.col("tf") * F.coalesce("weight", rarity(F.lit(0)))).drop("weight")
-    unit = weighed.groupBy("path", "text_hash", "line").agg(
-        F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"), F.collect_list(F.struct("term", "value")).alias("vector"))
-    alike = (unit.select("path", "text_hash", "line", "norm", F.explode("vector").alias("v")).select("path", "text_hash", "line", "norm", "v.*")
-             .join(F.broadcast(wanted), "term")
-             .groupBy("path", "text_hash", "line", "license", "n")
-             .agg((F.sum(F.col("value") * F.col("times") * F.col("weight")) / F.max(F.col("norm") * F.col("length"))).alias("similarity")))
-    best = F.min(F.struct((-F.round("similarity", 9)).alias("s"), F.col("license").alias("license")))
-    return (alike.where(F.col("similarity") >= least).groupBy("path", "text_hash").agg(best.alias("b"))
-            .select("path", "text_hash", "b.license", (-F.col("b.s")).alias("similarity")))
+    spoken = F.when(F.rlike("text", F.lit(SPEAKS)), F.col("text")).alias("text")
+    return files.select("path", spoken).mapInArrow(read, "path string, license string, similarity double")
 
 
 def resolve(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """(path, license, similarity, inherited_from) per row; the last is the directory that gave the licence."""
-    rows = files.select(F.col(path).alias("path"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    own = materialise(own_notices(rows))
-    folder = F.regexp_replace("path", "/?[^/]*$", "")
-    granted = (own.where(F.rlike(F.substring_index("path", "/", -1), F.lit(LICENSE_FILE)))
-               .groupBy(folder.alias("above")).agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
+    own = own_notices(files.select(F.col(path).alias("path"), F.col(text).alias("text")))
+    is_license = F.rlike(F.substring_index("path", "/", -1), F.lit(LICENSE_FILE))
+    own = materialise(own.select("path", "license", "similarity", F.regexp_replace("path", "/?[^/]*$", "").alias("folder"), is_license.alias("is_license")))
+    granted = (own.where("is_license and license is not null").groupBy(F.col("folder").alias("above"))
+               .agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
                .select("above", F.col("best.license").alias("granted")))
-    names = rows.select("path", "text_hash", folder.alias("folder"))
-    folders = names.select("folder").distinct().where("folder is not null")
+    folders = own.select("folder").distinct().where("folder is not null")
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(
         n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))
     nearest = (folders.select("folder", F.explode(above).alias("a")).select("folder", "a.*").join(granted, "above")
                .groupBy("folder").agg(F.max(F.struct("depth", "above", "granted")).alias("near")))
-    return (names.join(own, ["path", "text_hash"], "left").join(nearest, "folder", "left")
+    return (own.join(nearest, "folder", "left")
             .select("path", F.coalesce("license", "near.granted").alias("license"), "similarity",
                     F.when(F.col("license").isNull(), F.col("near.above")).alias("inherited_from")))
