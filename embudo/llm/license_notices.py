@@ -93,6 +93,11 @@ TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({TAG_ID}(?:[ \t]+(?:AND|OR|WI
 #: Also read by Spark, so without Python's own syntax.
 SPEAKS = ("(?i)licen[cs]e|creative commons|\\bcc[- ]by|\\bcc0|gpl|\\bmpl|permission (is|to use)|redistribution and use|endorse or promote|"
           "neither the name|advertising materials|unencumbered|wtfpl|mit no attribution|all rights reserved")
+#: Claims or grants of rights, whatever the licence.
+CLAIMS = re.compile(r"all rights reserved|spdx-license-identifier:|\blicen[cs]ed (\w+ ){0,3}under\b|\bunder [^\n]{0,80}\blicen[cs]e\b|"
+                    r"permission is (hereby )?granted|permission to use, copy|redistribution and use in", re.IGNORECASE)
+#: Pointers to a licence file, which leave the licence to that file.
+POINTS = re.compile(r"\b(see|in|with|read)\b[^.\n]{0,40}\b(LICEN[CS]E|COPYING)\b|\b(LICEN[CS]E|COPYING|licen[cs]e)(\.\w+)? file\b")
 
 
 def terms(text: str) -> list[str]:
@@ -166,3 +171,8 @@ def recognise(text: str, least: float = 0.6) -> tuple[str | None, float | None]:
         for part in HOLDS[spdx]:
             found.pop(part, None)
     return min(((spdx, alike) for spdx, alike in found.items()), key=lambda f: (-f[1], f[0]), default=(None, None))
+
+
+def claims_rights(text: str) -> bool:
+    """Whether a text has a notice of its own that doesn't leave the licence to a licence file."""
+    return bool(CLAIMS.search(text)) and not POINTS.search(text)
