@@ -99,7 +99,7 @@ def find(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     counts = hits.groupBy(*KEY).agg(covered.alias("n_hit"))
     named = (hits.select(*KEY, "length", "window").distinct().join(windows, ["length", "window"])
              .groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    results = counts.join(named, KEY)
+    results = join_rows(counts, named, "inner")
     return (join_rows(found.drop("hit"), results, "left")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>"))))
