@@ -11,8 +11,9 @@ which documents hang together in it, not its pairs, so results grow with the num
 even where thousands resemble each other. Equal sets count as one from the start.
 
 A document under four words has its whole word sequence as its only element. Odd input: null texts and
-texts without words have no set and stay alone; repeated rows are copies of each other; an empty
-table gives an empty result.
+texts without words have no set and stay alone; repeated rows are copies of each other; an id may stand
+for several texts, which are told apart; rows without an id are grouped like others and come after all
+ids when a group's document is chosen; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embudo.llm.rows import join_spread
+from embudo.llm.rows import KEY, drop_rows, join_spread, row_key
 from embudo.llm.words import small_batches, texts_of
 from embudo.operators.graph import connected_components
 from embudo.session import materialise
@@ -78,19 +79,25 @@ def lookup_keys(elements: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, n_shingles, class, keys) per row. ``class`` is a digest of the set, null for an empty one."""
+    """(doc_id, text_hash, n_shingles, class, keys) per row. ``class`` is a digest of the set, null for an empty one."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = [shingles(t) for t in texts_of(batch).to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([digest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
                 pa.array([lookup_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "class", "keys"])
+                names=["doc_id", "text_hash", "n_shingles", "class", "keys"])
 
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(sign, f"doc_id {kind}, n_shingles long, class string, keys array<long>")
+    return docs.select(doc_id, text, F.xxhash64(text).alias("text_hash")).mapInArrow(
+        sign, f"doc_id {kind}, text_hash long, n_shingles long, class string, keys array<long>")
+
+
+def first_row() -> Column:
+    """The key of the row with the smallest id, and of its texts the one with the smallest hash; null ids come last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY))
 
 
 def groups_in_block(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,18 +175,22 @@ def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFram
 
 
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) per row; ``component_id`` is the smallest id of the group."""
+    """(doc_id, text_hash, n_shingles, component_id, kept) per row.
+
+    ``component_id`` is the smallest id of the group, and ``kept`` marks the document that has it.
+    """
     signed = materialise(signatures(docs, doc_id, text))
     components = connected_components(link(signed, docs, doc_id, text), "class", "link")
-    members = signed.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    members = signed.where(F.col("class").isNotNull()).groupBy("class").agg(first_row().alias("least"), F.count("*").alias("n"))
     named = members.join(components, "class", "left").withColumn("component", F.coalesce("label", "class"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("n").alias("size")).where("size > 1")
-    groups = named.join(least, "component").select("class", "component_id")
+    least = named.groupBy("component").agg(F.min("least").alias("first"), F.sum("n").alias("size")).where("size > 1")
+    groups = named.join(least, "component").select("class", "first")
     return (join_spread(signed.drop("keys"), groups, "class", "doc_id")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select(*KEY, "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+                    (F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))))
+                    .alias("kept")))
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest id of each group, with its own columns; repeated rows of it stay."""
-    extra = group(docs, doc_id, text).where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("extra"))
-    return docs.join(extra, docs[doc_id] == extra["extra"], "left_anti")
+    return drop_rows(docs, group(docs, doc_id, text).where(~F.col("kept")), doc_id, text)

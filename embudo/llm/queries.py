@@ -72,7 +72,7 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of every document, and which document of each group stays."""
-    return near_duplicates.group(table(spark, root, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates.group(table(spark, root, "documents")).drop("text_hash")
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
