@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embudo.llm.rows import KEY, drop_rows, join_spread, row_key
+from embudo.llm.rows import KEY, drop_rows, join_rows, join_spread, row_key
 from embudo.llm.words import small_batches, texts_of
 from embudo.operators.graph import connected_components
 from embudo.session import materialise
@@ -158,10 +158,11 @@ def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets)), pa.array(sets, pa.binary())],
                                              names=["class", "elements"])
 
-    # one document stands for each class that met another
-    chosen = signed.join(members.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(chosen, "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(elements, "class string, elements binary")
+    # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
+    chosen = (signed.join(members.select("class").distinct(), "class", "left_semi").groupBy("class").agg(first_row().alias("row"))
+              .select("row.doc_id", "row.text_hash"))
+    texts = join_rows(docs.select(*row_key(doc_id, text), F.col(text).alias("text")), chosen, "left_semi").select("text")
+    sets = texts.mapInArrow(elements, "class string, elements binary").dropDuplicates(["class"])
 
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("class")
@@ -192,5 +193,12 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each group, with its own columns; repeated rows of it stay."""
-    return drop_rows(docs, group(docs, doc_id, text).where(~F.col("kept")), doc_id, text)
+    """The document with the smallest id of each group, with its own columns; repeated rows of it stay.
+
+    Of equal texts without an id, which nothing shows to be the same document, one stays.
+    """
+    left = drop_rows(docs, group(docs, doc_id, text).where(~F.col("kept")), doc_id, text)
+    if docs.where(F.col(doc_id).isNull()).isEmpty():
+        return left
+    copies = F.col(doc_id).isNull() & F.coalesce(F.rlike(text, F.lit("[^\\x20\\x09-\\x0D]")), F.lit(False))
+    return left.where(~copies).unionByName(left.where(copies).dropDuplicates([text]))
