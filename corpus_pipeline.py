@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from embudo.llm import contamination, near_duplicates, pieces, quality, secret_scan
-from embudo.llm.queries import new_folder, table
+from embudo.llm.queries import new_folder, secret_ledger, table
 from embudo.llm.token_store import tokenizer_file
 
 
@@ -27,7 +27,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with credentials masked."""
-    ledger = new_folder(spark, "secret-ledger")
+    ledger = secret_ledger(spark, root)
     secret_scan.scan(docs, ledger)
     return secret_scan.redact(secret_scan.findings(docs, ledger))
 

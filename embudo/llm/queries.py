@@ -18,7 +18,7 @@ from embudo.llm import (
     token_store,
     web_archive,
 )
-from embudo.session import checkpoint_root
+from embudo.session import checkpoint_root, work_path
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -26,6 +26,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def secret_ledger(spark: SparkSession, root: str) -> str:
+    """The ledger of the tables in ``root``, which later runs find again and add to."""
+    return work_path(spark, "secret-ledger", root)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -37,7 +42,7 @@ def spans_text(spans: Column) -> Column:
 
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of credentials in every document."""
-    docs, ledger = table(spark, root, "documents").select("doc_id", "text"), new_folder(spark, "secret-ledger")
+    docs, ledger = table(spark, root, "documents").select("doc_id", "text"), secret_ledger(spark, root)
     secret_scan.scan(docs, ledger)
     found = secret_scan.findings(docs, ledger)
     count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

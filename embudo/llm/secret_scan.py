@@ -13,6 +13,8 @@ adds nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -105,11 +107,15 @@ def scan(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ..
 
 
 def findings(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` as a struct column ``row`` with ``findings`` of the given rules' kinds, by start and rule order."""
+    """``docs`` as a struct column ``row`` with ``findings`` of the given rules, by start and rule order.
+
+    What the ledger holds from other versions of a rule doesn't count.
+    """
     order = {rule.kind: i for i, rule in enumerate(rules)}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    current = reduce(or_, [(F.col("f.kind") == rule.kind) & F.array_contains("rules", rule.key) for rule in rules])
     found = (read_ledger(docs.sparkSession, ledger).where(F.size("findings") > 0)
-             .select("blob", F.explode("findings").alias("f")).where(F.col("f.kind").isin(*order))
+             .select("blob", "rules", F.explode("findings").alias("f")).where(current)
              .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(
                  F.col("f.start").alias("start"), rank[F.col("f.kind")].alias("rank"), F.col("f.end").alias("end"),
                  F.col("f.kind").alias("kind")))).alias("findings")))
