@@ -396,17 +396,20 @@ def activity_in_hours(spark: SparkSession, root: str, minutes=None, hours=(7,),
     return cal.calendar_filter(Tables(spark, root).broker_activity, "date", minutes, hours, weekdays)
 
 
-def activity_daily_partitions(spark: SparkSession, root: str, from_day=dt.date(1900, 1, 1),
-                              to_day=dt.date(9999, 12, 30), out: str | None = None) -> DataFrame:
+def activity_daily_partitions(spark: SparkSession, root: str, from_day=None, to_day=None,
+                              out: str | None = None) -> DataFrame:
     """Loads the activity of days ``from_day``..``to_day`` into a table partitioned by activity
     day, replacing exactly those days' partitions, and returns the loaded range read back.
-    Without a range, all dated activity is loaded."""
-    lo, hi = _as_date(from_day), _as_date(to_day)
+    None means no bound; without a range, all dated activity is loaded."""
+    lo, hi = (None if day is None else _as_date(day) for day in (from_day, to_day))
     out = out or work_path(spark, "activity_daily_partitions", root)
     a = Tables(spark, root).broker_activity
-    start = F.lit(lo).cast("timestamp_ntz")
-    end = F.lit(hi + dt.timedelta(days=1)).cast("timestamp_ntz")
-    rows = a.where((F.col("date") >= start) & (F.col("date") < end)).withColumn("activity_day", F.to_date("date"))
+    rows = a.where(F.col("date").isNotNull())
+    if lo is not None:
+        rows = rows.where(F.col("date") >= F.lit(lo).cast("timestamp_ntz"))
+    if hi is not None:
+        rows = rows.where(F.col("date") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz"))
+    rows = rows.withColumn("activity_day", F.to_date("date"))
     parts.overwrite_partitions(rows, out, "activity_day")
     parts.empty_partitions(rows, out, "activity_day", lo, hi)
     return parts.read_partitions(spark.read.schema(rows.schema), out, "activity_day", lo=lo, hi=hi)

@@ -21,10 +21,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def empty_partitions(df: DataFrame, path: str, partition_col: str, lo, hi) -> None:
-    """Empties the partitions from ``lo`` to ``hi`` for which ``df``, the load of that range, has no rows."""
+    """Empties the partitions from ``lo`` to ``hi`` for which ``df``, the load of that range, has no rows.
+    None means no bound."""
     spark, schema = df.sparkSession, df.schema
-    stored = (spark.read.schema(schema).parquet(path).where(F.col(partition_col).between(F.lit(lo), F.lit(hi)))
-              .select(partition_col).distinct())
+    stored = (read_partitions(spark.read.schema(schema), path, partition_col, lo=lo, hi=hi)
+              .where(F.col(partition_col).isNotNull()).select(partition_col).distinct())
     stale = stored.join(df.select(partition_col).distinct(), partition_col, "left_anti")
     nothing = spark.createDataFrame([], schema).drop(partition_col)
     for (value,) in stale.collect():  # at most one row per partition of the range

@@ -42,6 +42,16 @@ def test_days_emptied_at_the_source_are_emptied_in_the_table(spark, scratch):
     assert jobs.activity_daily_partitions(spark, second, *days, out=f"{scratch}/t").count() == 18
 
 
+def test_without_range_all_dated_activity_is_loaded(spark, scratch):
+    days = [dt.datetime(1, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(9999, 12, 31), None]
+    acts = [(1, "a@x.co", "r@x.co", day, "oferta", dt.datetime(2024, 1, 3)) for day in days]
+    first = write_tables(spark, f"{scratch}/1", broker_activity=acts)
+    second = write_tables(spark, f"{scratch}/2", broker_activity=acts[1:])
+    assert jobs.activity_daily_partitions(spark, first, out=f"{scratch}/t").count() == 3
+    assert jobs.activity_daily_partitions(spark, second, out=f"{scratch}/t").count() == 2
+    assert jobs.activity_daily_partitions(spark, second, to_day=dt.date(2024, 1, 2), out=f"{scratch}/t").count() == 1
+
+
 def test_files_per_day_do_not_grow_with_tasks(spark, sf001, scratch):
     rows_ = jobs.Tables(spark, sf001).broker_activity.where("date is not null").repartition(8)
     overwrite_partitions(rows_.withColumn("day", jobs.F.to_date("date")), scratch, "day")
