@@ -20,7 +20,9 @@ from embudo.operators import extend as ext
 from embudo.operators import partitions as parts
 from embudo.plans import history as hist
 from embudo.plans import insights as ins
+from embudo.plans import leads as ld
 from embudo.plans import quality as qa
+from embudo.plans import reps
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
@@ -134,10 +136,10 @@ def funnel_diagnosis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def scorecard_core(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                    settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Scored funnel rows with team score, tier, diagnosis and broker id."""
+    """Scored funnel rows with their ratios, benchmarks, scores, tier, diagnosis and broker id: the
+    scorecard without its follow-up flags."""
     directory, f = _shared_funnel(Tables(spark, root), _as_date(as_of))
-    return sc.scorecard_core(directory, f, settings).select(
-        "broker_id", *sc.FUNNEL_COLUMNS, "puntaje_individual", "puntaje_grupal", "categoria", "tipo_error")
+    return sc.scorecard_core(directory, f, settings)
 
 
 def _scorecard_rows(spark: SparkSession, root: str, as_of, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -230,6 +232,31 @@ def broker_followup_worklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return wl.broker_followup_worklist(Tables(spark, root), _as_date(as_of), settings)
 
 
+# --- reps and leads over time --------------------------------------------------------------------
+
+def rep_assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each rep managed each broker."""
+    return reps.assignment_history(Tables(spark, root).broker_activity)
+
+
+def closing_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each closing's recorded rep against the rep managing the broker when the agreement was signed."""
+    t = Tables(spark, root)
+    return reps.closing_attribution(t.buyer_closings, t.agency_closings, t.broker_activity)
+
+
+def lead_current_state(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merges the lead states into a catalog table with one current row per client, and returns that table.
+    Without ``table``, the table is named after the folder of the inputs."""
+    table = table or f"lead_current_state_{work_path(spark, 'leads', root).rsplit('/', 1)[-1]}"
+    return ld.merge_lead_states(Tables(spark, root).broker_leads, table)
+
+
+def lead_stage_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how fast client leads move from one status to the next."""
+    return ld.stage_transitions(Tables(spark, root).broker_leads)
+
+
 # --- job schedules and run history ------------------------------------------------------------
 
 def _attempts(t: Tables) -> DataFrame:

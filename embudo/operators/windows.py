@@ -57,9 +57,9 @@ def calendar_sum(df: DataFrame, key: str | Sequence[str], day: str, value: str,
 
 def running_sum(df: DataFrame, key: str | Sequence[str], day: str, value: str, out: str) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over the same key's rows on or before the row's day.
-    Rows with a NULL day only count themselves."""
+    A NULL day comes before all others, so it enters the sum of every day of its key."""
     keys = [key] if isinstance(key, str) else list(key)
-    frame = (Window.partitionBy(*keys, F.col(day).isNull()).orderBy(F.col(day))
+    frame = (Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_first())
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(out, F.sum(value).over(frame))
 
