@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +34,15 @@ def typed(text: str, default):
 
 
 def arguments(job, given: dict[str, str]) -> dict:
-    """Keyword arguments for ``job`` from parameters as text; report settings are gathered in ``settings``."""
+    """Keyword arguments for ``job`` from parameters as text. Report settings are gathered in ``settings``, and
+    those named ``new_...`` in ``new_settings``; fields that aren't given keep the job's default."""
     known = inspect.signature(job).parameters
-    tunable = {f.name: f.default for f in fields(ReportSettings)} if "settings" in known else {}
-    found = {name: typed(text, known[name].default if name in known else None)
-             for name, text in given.items() if name not in tunable}
-    tuned = {name: typed(text, tunable[name]) for name, text in given.items() if name in tunable}
-    return found | ({"settings": ReportSettings(**tuned)} if tuned else {})
+    found, rest = {}, dict(given)
+    for name, prefix in (("new_settings", "new_"), ("settings", "")):
+        if name in known:
+            tuned = {f.name: typed(rest.pop(prefix + f.name), f.default) for f in fields(ReportSettings) if prefix + f.name in rest}
+            found |= {name: replace(known[name].default, **tuned)} if tuned else {}
+    return found | {name: typed(text, known[name].default if name in known else None) for name, text in rest.items()}
 
 
 def main(argv: list[str] | None = None) -> int:

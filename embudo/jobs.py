@@ -21,8 +21,8 @@ from embudo.operators import partitions as parts
 from embudo.plans import history as hist
 from embudo.plans import insights as ins
 from embudo.plans import leads as ld
+from embudo.plans import outlook, reps, revisions
 from embudo.plans import quality as qa
-from embudo.plans import reps
 from embudo.plans import schedules as sch
 from embudo.plans import scorecard as sc
 from embudo.plans import worklist as wl
@@ -34,6 +34,9 @@ from embudo.streaming import jobs as stj
 
 # Default run day of the report jobs: the last day covered by the sample data.
 DEFAULT_AS_OF = dt.date(2026, 2, 28)
+# Settings that a what-if run compares with the current ones unless told otherwise.
+PROPOSED = ReportSettings(tier_limits=(0.5, 0.75, 1.0), weak_share=0.5, weight_leads=0.3, weight_offers=0.3,
+                          weight_closings=0.4)
 
 
 def _as_date(value) -> dt.date:
@@ -171,6 +174,18 @@ def scorecard_flag_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
             .orderBy(F.col("check").desc(), "broker_id", "date", "broker"))
 
 
+def scorecard_restatement(spark: SparkSession, root: str, as_of=dt.date(2026, 1, 31)) -> DataFrame:
+    """Broker-day counts published on a run day that would come out differently today."""
+    return revisions.restated_counts(Tables(spark, root).broker_activity, _as_date(as_of))
+
+
+def scorecard_what_if(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, settings: ReportSettings = DEFAULTS,
+                      new_settings: ReportSettings = PROPOSED) -> DataFrame:
+    """How many scorecard rows change tier or diagnosis under new settings, and how scores move."""
+    directory, f = _shared_funnel(Tables(spark, root), _as_date(as_of))
+    return revisions.judged_twice(directory, f, settings, new_settings)
+
+
 def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                         settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Monthly roll-up of the scorecard per rep for management review."""
@@ -481,6 +496,11 @@ def approx_distinct_clients_per_rep(spark: SparkSession, root: str) -> DataFrame
     return ins.approx_distinct_clients_per_rep(t.broker_leads, sc.broker_directory(t.broker_activity))
 
 
+def broker_offer_outlook(spark: SparkSession, root: str, cutoff=dt.date(2026, 2, 1)) -> DataFrame:
+    """Brokers by the risk of bringing in no offer in the four weeks from the cutoff on."""
+    return outlook.offer_outlook(Tables(spark, root).broker_activity, _as_date(cutoff))
+
+
 def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Least-squares weights of the funnel stages on closings."""
     return ins.closings_regression(_shared_funnel(Tables(spark, root), _as_date(as_of))[1])

@@ -194,12 +194,16 @@ def weighted_benchmarks(funnel_rows: DataFrame, settings: ReportSettings = DEFAU
         (F.col("cvr_cierres_ofertas_comercial") * settings.weight_closings).alias("P_cvr_cierres_ofertas_comercial"))
 
 
+def individual_score(weighted: list[Column]) -> Column:
+    """Broker ratios divided by the weighted team ratios, summed; a term is 0 when its divisor is 0 or
+    NULL. Never NULL."""
+    terms = [F.coalesce(F.try_divide(F.col(b), p), F.lit(0.0)) for b, p in zip(BROKER_RATIOS, weighted)]
+    return terms[0] + terms[1] + terms[2]
+
+
 def broker_score(benchmarks: DataFrame) -> DataFrame:
-    """Adds ``puntaje_individual``: broker ratios divided by the weighted team ratios, summed;
-    a term is 0 when its divisor is 0 or NULL. Never NULL."""
-    terms = [F.coalesce(F.try_divide(F.col(b), F.col(p)), F.lit(0.0))
-             for b, p in zip(BROKER_RATIOS, WEIGHTED[1:])]
-    return benchmarks.withColumn("puntaje_individual", terms[0] + terms[1] + terms[2])
+    """Adds ``puntaje_individual`` (see :func:`individual_score`)."""
+    return benchmarks.withColumn("puntaje_individual", individual_score([F.col(p) for p in WEIGHTED[1:]]))
 
 
 def team_best_score(scored: DataFrame) -> DataFrame:
