@@ -21,6 +21,7 @@ from embudo.operators import partitions as parts
 from embudo.plans import history as hist
 from embudo.plans import insights as ins
 from embudo.plans import leads as ld
+from embudo.plans import operations as ops
 from embudo.plans import outlook, reps, revisions
 from embudo.plans import quality as qa
 from embudo.plans import schedules as sch
@@ -278,6 +279,11 @@ def _attempts(t: Tables) -> DataFrame:
     return L.attempt_facts(t.task_logs)
 
 
+def _parsed_once(t: Tables) -> DataFrame:
+    """The attempts, stored for jobs that read them several times: parsing the logs costs far more."""
+    return materialise(_attempts(t))
+
+
 def calendar_spine(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Expected logical days of daily and one-off jobs."""
     return sch.calendar_spine(Tables(spark, root).dag_schedules, _as_date(as_of))
@@ -297,7 +303,7 @@ def missing_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 def dag_complete_prefix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Days completed without a break from each job's first day."""
     t = Tables(spark, root)
-    return sch.dag_complete_prefix(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), _attempts(t))
+    return sch.dag_complete_prefix(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), _parsed_once(t))
 
 
 def templated_commands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -323,8 +329,10 @@ def attempt_facts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     so re-running gives the same table."""
     t = Tables(spark, root)
     out = out or work_path(spark, "attempt_facts", root)
-    L.attempt_facts(t.task_logs).write.mode("overwrite").parquet(f"{out}/attempts")
-    L.rejected_files(t.task_logs).write.mode("overwrite").parquet(f"{out}/rejected")
+    files = materialise(L.parsed_files(t.task_logs))
+    sound = F.col("reason").isNull()
+    files.where(sound).drop("path", "reason").write.mode("overwrite").parquet(f"{out}/attempts")
+    files.where(~sound).select("path", *L.KEYS, "reason").write.mode("overwrite").parquet(f"{out}/rejected")
     return spark.read.schema(L.ATTEMPTS_SCHEMA).parquet(f"{out}/attempts")
 
 
@@ -346,12 +354,30 @@ def failure_signatures(spark: SparkSession, root: str) -> DataFrame:
 def upstream_audit(spark: SparkSession, root: str) -> DataFrame:
     """Upstream states at each attempt start and whether the trigger rule was met."""
     t = Tables(spark, root)
-    return hist.upstream_audit(materialise(_attempts(t)), t.dag_tasks)
+    return hist.upstream_audit(_parsed_once(t), t.dag_tasks)
 
 
 def run_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Peak number of simultaneously active runs per job."""
-    return hist.run_overlap(materialise(_attempts(Tables(spark, root))))
+    return hist.run_overlap(_parsed_once(Tables(spark, root)))
+
+
+def job_day_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What should have run, ran, failed or was retried per job and logical day, and the last error."""
+    t = Tables(spark, root)
+    return ops.job_day_report(sch.calendar_spine(t.dag_schedules, _as_date(as_of)), L.attempts_with_failures(t.task_logs))
+
+
+def failure_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The failed task instances that no failure before them explains."""
+    t = Tables(spark, root)
+    return ops.failure_root_causes(L.attempts_with_failures(t.task_logs), t.dag_tasks)
+
+
+def rerun_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every task instance that must run again after failures, in waves that respect all dependencies."""
+    t = Tables(spark, root)
+    return ops.rerun_plan(_attempts(t), t.dag_tasks)
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
@@ -394,7 +420,7 @@ def depends_on_past_audit(spark: SparkSession, root: str) -> DataFrame:
 def dag_critical_path(spark: SparkSession, root: str) -> DataFrame:
     """Longest chain of task durations through each run's task graph."""
     t = Tables(spark, root)
-    return hist.dag_critical_path(_attempts(t), t.dag_tasks)
+    return hist.dag_critical_path(_parsed_once(t), t.dag_tasks)
 
 
 def log_level_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -404,7 +430,7 @@ def log_level_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def attempt_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Attempts far from their task's typical duration."""
-    return hist.attempt_duration_outliers(_attempts(Tables(spark, root)))
+    return hist.attempt_duration_outliers(_parsed_once(Tables(spark, root)))
 
 
 def approx_task_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +453,7 @@ def xcom_handoff(spark: SparkSession, root: str) -> DataFrame:
 def upstream_ready_runs(spark: SparkSession, root: str) -> DataFrame:
     """Sensor-guarded runs split by whether the awaited task succeeded."""
     t = Tables(spark, root)
-    return hist.upstream_ready_runs(_attempts(t), t.dag_tasks)
+    return hist.upstream_ready_runs(_parsed_once(t), t.dag_tasks)
 
 
 # --- activity loads, publishing, insights and extension points ---------------------------------

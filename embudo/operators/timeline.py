@@ -1,4 +1,4 @@
-"""Order within a key's history: the value before a row, a row's number, periods of validity and as-of joins.
+"""Order within a key's history: the value before a row, running totals, periods of validity and as-of joins.
 
 A plain window over a key gathers the key's whole history in one task. Here every history is cut
 into time slots: rows are ordered within their slot, each slot is summed up in one row, and only those
@@ -10,6 +10,8 @@ Keys and times must not be NULL; callers filter them first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,18 @@ def last_before(df: DataFrame, key: str, at: str, value: Column, out: str, ties:
             .withColumn(out, F.coalesce("_near", "_far")).drop("_slot", "_value", "_near", "_far", "_n"))
 
 
-def numbered(df: DataFrame, key: str, at: str, out: str) -> DataFrame:
-    """Adds ``out``: the row's number in its key's history by ``at``, from 1."""
-    rows = _slotted(df, at).withColumn("_n", F.row_number().over(Window.partitionBy(key, "_slot").orderBy(at)))
-    slots = rows.groupBy(key, "_slot").agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slots.select(key, "_slot", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    return (rows.join(offsets, [key, "_slot"]).withColumn(out, F.col("_offset") + F.col("_n"))
-            .drop("_slot", "_n", "_offset"))
+def running_totals(df: DataFrame, keys: Sequence[str], at: str, totals: dict[str, Column], ties: Sequence[str] = ()) -> DataFrame:
+    """Adds for each entry of ``totals`` the sum of its expression over the key's rows up to this one, by ``at`` and
+    then ``ties``, which leave no two rows equal."""
+    line = Window.partitionBy(*keys, "_slot").orderBy(at, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _slotted(df, at).withColumns({f"_of_{out}": value for out, value in totals.items()})
+    slots = rows.groupBy(*keys, "_slot").agg(*[F.sum(f"_of_{out}").alias(f"_all_{out}") for out in totals])
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = slots.select(*keys, "_slot", *[F.coalesce(F.sum(f"_all_{out}").over(earlier), F.lit(0)).alias(f"_before_{out}")
+                                            for out in totals])
+    within = rows.select(*df.columns, "_slot", *[F.coalesce(F.sum(f"_of_{out}").over(line), F.lit(0)).alias(f"_in_{out}") for out in totals])
+    return within.join(before, [*keys, "_slot"]).select(
+        *df.columns, *[(F.col(f"_before_{out}") + F.col(f"_in_{out}")).alias(out) for out in totals])
 
 
 def changes(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
@@ -60,7 +66,7 @@ def changes(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
 def periods(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """(key, period, value, valid_from, valid_to): how long each value of a key held. Periods are numbered
     from 1 and leave no gaps; the last one is open (NULL). A value that returns gets a new period."""
-    starts = numbered(changes(df, key, at, value), key, at, "period")
+    starts = running_totals(changes(df, key, at, value), [key], at, {"period": F.lit(1)})
     ended = last_before(starts, key, at, F.col(at), "valid_to", backwards=True)
     return ended.select(key, F.col("period").cast("int").alias("period"), value, F.col(at).alias("valid_from"), "valid_to")
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embudo.operators.timeline import running_totals
 from embudo.operators.runs import keyed_handoff, latest_value, readiness_gate, route_by_date
 from embudo.session import ensure_checkpoints
 from embudo.sources import logs as L
@@ -51,6 +52,12 @@ def instance_spans(attempts: DataFrame) -> DataFrame:
         F.min("logical_date").alias("logical_date"), F.min("run_type").alias("run_type"))
 
 
+def run_outcome() -> Column:
+    """Outcome of a run from its numbers of ``tasks``, ``succeeded`` and ``failed``."""
+    return (F.when(F.col("succeeded") == F.col("tasks"), "success")
+            .when(F.col("failed") > 0, "failed").otherwise("incomplete"))
+
+
 def run_outcomes(attempts: DataFrame) -> DataFrame:
     """Final state of every recorded run from its task instances."""
     inst = instance_spans(attempts)
@@ -60,10 +67,8 @@ def run_outcomes(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col("final_state") == "FAILED").alias("failed"),
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     unknown = F.col("tasks") - F.col("succeeded") - F.col("failed")
-    outcome = (F.when(F.col("succeeded") == F.col("tasks"), "success")
-               .when(F.col("failed") > 0, "failed").otherwise("incomplete"))
     return runs.select("dag_id", "run_id", "tasks", "succeeded", "failed", unknown.alias("unknown"),
-                       outcome.alias("outcome"), "start_ts", "end_ts")
+                       run_outcome().alias("outcome"), "start_ts", "end_ts")
 
 
 def task_health(attempts: DataFrame) -> DataFrame:
@@ -103,17 +108,16 @@ def attempt_duration_outliers(attempts: DataFrame, k: float = 5.0, min_n: int =
 
 def run_overlap(attempts: DataFrame) -> DataFrame:
     """Peak number of simultaneously active runs per job; spans are closed, so a run ending
-    when another starts overlaps it. Endpoints are pre-aggregated per instant before the sweep."""
+    when another starts overlaps it. Starts and ends are summed per instant and then along the job's
+    time line, cut into slots so that a job's whole history is never in one task."""
     spans = (attempts.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
              .groupBy("dag_id", "run_id").agg(F.min("start_ts").alias("s"), F.max("end_ts").alias("e")))
-    points = (spans.select("dag_id", F.col("s").alias("ts"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
-              .unionByName(spans.select("dag_id", F.col("e").alias("ts"), F.lit(1).alias("kind"),
-                                        F.lit(-1).alias("delta")))
-              .groupBy("dag_id", "ts", "kind").agg(F.sum("delta").alias("delta")))
-    sweep = Window.partitionBy("dag_id").orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    active = points.withColumn("active", F.sum("delta").over(sweep))
-    peaks = active.groupBy("dag_id").agg(F.max("active").cast("long").alias("peak_runs"))
-    return spans.groupBy("dag_id").agg(F.count(F.lit(1)).alias("runs")).join(peaks, "dag_id")
+    ends = F.array(F.struct(F.col("s").alias("ts"), F.lit(0).alias("kind"), F.lit(1).alias("delta")),
+                   F.struct(F.col("e").alias("ts"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")))
+    points = spans.select("dag_id", F.inline(ends)).groupBy("dag_id", "ts", "kind").agg(
+        F.sum("delta").alias("delta"), F.count_if(F.col("kind") == 0).alias("started"))
+    return running_totals(points, ["dag_id"], "ts", {"active": F.col("delta")}, ["kind"]).groupBy("dag_id").agg(
+        F.sum("started").alias("runs"), F.max("active").cast("long").alias("peak_runs"))
 
 
 def runs_by_branch(attempts: DataFrame, cutoff: dt.date, before: str = "before",

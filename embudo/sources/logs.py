@@ -155,15 +155,15 @@ def _instant(stamp: Column) -> Column:
     return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ"))
 
 
-def attempt_facts_of(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def attempt_facts_of(files: DataFrame, extra: Sequence[str | Column] = (), rejected: bool = False) -> DataFrame:
     """One fact row per attempt file with at least one record (see :func:`attempt_facts`), plus
-    the ``extra`` columns of ``files``."""
+    the ``extra`` columns of ``files``. With ``rejected``, files without a record get a row too."""
     text = F.col("text")
     stamps = _header_matches(text, "", 0)
     run_rest = F.substring_index(F.col("run_id"), "__", -1)
     from_run = F.when(F.col("run_id").contains("__"), F.try_to_timestamp(run_rest))
     from_exec = F.try_to_timestamp(_first(text, EXECUTING, 2))
-    return (files.where(F.size(stamps) > 0).select(
+    return ((files if rejected else files.where(F.size(stamps) > 0)).select(
         *KEYS,
         _first(text, START, 2).try_cast("int").alias("attempts_planned"),
         F.when(F.col("run_id").contains("__"), F.substring_index(F.col("run_id"), "__", 1)).alias("run_type"),
@@ -187,12 +187,30 @@ def attempt_facts(task_logs: DataFrame) -> DataFrame:
     return attempt_facts_of(attempt_files(task_logs))
 
 
+def parsed_files(task_logs: DataFrame) -> DataFrame:
+    """The facts of every attempt file with its path and the ``reason`` why it has none: ``empty``, or ``no header``
+    where no line starts a record. The reason is NULL for all other files."""
+    reason = F.when(F.col("body") == "", "empty").when(F.size(_header_matches(F.col("text"), "", 0)) == 0, "no header")
+    return attempt_facts_of(attempt_files(task_logs), ["path", reason.alias("reason")], rejected=True)
+
+
 def rejected_files(task_logs: DataFrame) -> DataFrame:
-    """Attempt files that yield no record: empty, or without any header line."""
-    files = attempt_files(task_logs)
-    return (files.where(F.size(_header_matches(F.col("text"), "", 0)) == 0)
-            .select("path", *KEYS,
-                    F.when(F.col("body") == "", F.lit("empty")).otherwise(F.lit("no header")).alias("reason")))
+    """Attempt files that yield no record, and why."""
+    return parsed_files(task_logs).where(F.col("reason").isNotNull()).select("path", *KEYS, "reason")
+
+
+def attempts_with_failures(task_logs: DataFrame) -> DataFrame:
+    """The facts of every attempt with ``failures``: time, exception and message of its failure records in file order."""
+    text = F.col("text")
+
+    def signed(record: Column) -> Column:
+        exception, message = failure_signature(record["message"])
+        return F.struct(record["ts"].alias("ts"), exception.alias("exception"), message.alias("message"))
+
+    failed = F.filter(records_of(text), lambda r: (r["level"] == "ERROR") & r["message"].rlike(FAILURE))
+    # most files hold no failure and needn't be cut into records
+    failures = F.when(text.contains(FAILURE.lstrip("^")), F.transform(failed, signed))
+    return attempt_facts_of(attempt_files(task_logs), [failures.alias("failures")])
 
 
 def sensor_polls_of(files: DataFrame) -> DataFrame:
