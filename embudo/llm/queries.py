@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from embudo.llm import (
     chat,
+    clusters,
     contamination,
     near_duplicates,
+    near_vectors,
     pieces,
     quality,
     secret_scan,
     token_counts,
     token_store,
     web_archive,
+    whitening,
 )
 from embudo.session import checkpoint_root, work_path
 
@@ -107,3 +110,21 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("written").cast("long").alias("formatted_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings in their four strongest uncorrelated components."""
+    found = whitening.whiten(table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding and how tight the clusters are."""
+    found = clusters.cluster(table(spark, root, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The links and the group of near-duplicates of every embedding."""
+    return near_vectors.group(table(spark, root, "embeddings"))
