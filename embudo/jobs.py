@@ -19,6 +19,7 @@ from embudo.operators import calendar as cal
 from embudo.operators import extend as ext
 from embudo.operators import partitions as parts
 from embudo.plans import history as hist
+from embudo.plans import inputs as inp
 from embudo.plans import insights as ins
 from embudo.plans import leads as ld
 from embudo.plans import operations as ops
@@ -187,6 +188,18 @@ def scorecard_what_if(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, setti
     return revisions.judged_twice(directory, f, settings, new_settings)
 
 
+def closing_reconciliation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Closings on record against closings scored, per broker and day."""
+    t, as_of = Tables(spark, root), _as_date(as_of)
+    return inp.closing_reconciliation(t.buyer_closings, t.agency_closings, _shared_funnel(t, as_of, keep_funnel=False)[1], as_of)
+
+
+def scorecard_input_check(spark: SparkSession, root: str, out: str | None = None, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Counts the source rows that the scorecard would ignore or miscount, and sets them aside in a table of their own."""
+    out = out or work_path(spark, "scorecard_input_check", root)
+    return inp.input_check(Tables(spark, root), out, settings)
+
+
 def rep_monthly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                         settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Monthly roll-up of the scorecard per rep for management review."""
@@ -242,6 +255,12 @@ def recent_contacts(spark: SparkSession, root: str) -> DataFrame:
     return wl.recent_contacts(Tables(spark, root).broker_contacts)
 
 
+def followups_kept(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many planned follow-ups were carried out on the day, within a week or not at all, per rep and month."""
+    t = Tables(spark, root)
+    return wl.followups_kept(t.broker_followups, t.broker_contacts, sc.broker_directory(t.broker_activity), _as_date(as_of))
+
+
 def broker_followup_worklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                              settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Daily work list with the four follow-up flags."""
@@ -527,6 +546,11 @@ def broker_offer_outlook(spark: SparkSession, root: str, cutoff=dt.date(2026, 2,
     return outlook.offer_outlook(Tables(spark, root).broker_activity, _as_date(cutoff))
 
 
+def broker_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many brokers of each starting month are still active in each later month."""
+    return ins.broker_retention(Tables(spark, root).broker_activity)
+
+
 def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Least-squares weights of the funnel stages on closings."""
     return ins.closings_regression(_shared_funnel(Tables(spark, root), _as_date(as_of))[1])

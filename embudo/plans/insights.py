@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embudo.functions import normalise_mail, recent_ts
+from embudo.functions import month_diff, normalise_mail, recent_ts
 from embudo.operators.graph import connected_components
 from embudo.session import materialise
 
@@ -43,6 +43,24 @@ def approx_distinct_clients_per_rep(leads: DataFrame, directory: DataFrame, rsd:
             .agg(F.approx_count_distinct("nid", rsd).alias("approx_clients")))
 
 
+def broker_retention(activity: DataFrame) -> DataFrame:
+    """Per cohort, the brokers who were first active in the same month, and month since: how many of them were active.
+    Months up to the latest one of any broker are listed, also those without activity."""
+    months = (activity.where(F.col("broker_id").isNotNull() & F.col("date").isNotNull())
+              .select("broker_id", F.trunc("date", "month").alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("broker_id"))
+    active = materialise(months.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active")))
+    last = active.agg(F.max("month")).first()[0]
+    # everyone is active in the first month of their cohort
+    spine = active.where(F.col("month") == F.col("cohort")).select(
+        "cohort", F.col("active").alias("brokers"),
+        F.explode(F.sequence("cohort", F.coalesce(F.lit(last).cast("date"), F.col("cohort")), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    since = month_diff(F.col("month"), F.col("cohort")).cast("int")
+    return spine.join(active, ["cohort", "month"], "left").select(
+        "cohort", since.alias("months_since"), "brokers", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("brokers")).alias("share"))
+
+
 def closings_regression(funnel_rows: DataFrame) -> DataFrame:
     """Least-squares fit of closings on logins, leads, visits and offers over all funnel rows.
 
@@ -125,3 +143,15 @@ def broker_identity_clusters(activity: DataFrame) -> DataFrame:
     mails = pairs.join(clusters, "broker_id").groupBy("cluster_id").agg(F.count_distinct("mail").alias("n_mails"))
     return (clusters.join(sizes, "cluster_id").join(mails, "cluster_id", "left")
             .select("broker_id", "cluster_id", "n_ids", F.coalesce("n_mails", F.lit(0)).alias("n_mails")))
+
+
+# The retention table stated in SQL.
+BROKER_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT broker_id, date_trunc('month', date) AS month FROM broker_activity WHERE broker_id IS NOT NULL),
+cohorts AS (SELECT broker_id, min(month) AS cohort FROM months GROUP BY 1),
+spine AS (SELECT cohort, count(*) AS brokers, unnest(generate_series(cohort, (SELECT max(month) FROM months), INTERVAL 1 MONTH)) AS month
+          FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, brokers,
+       count(broker_id) AS active, count(broker_id) / brokers AS share
+FROM spine LEFT JOIN (months JOIN cohorts USING (broker_id)) AS m USING (cohort, month)
+GROUP BY cohort, month, brokers"""

@@ -92,25 +92,31 @@ def daily_leads(leads: DataFrame, directory: DataFrame, as_of: dt.date) -> DataF
             .agg(F.count_distinct("nid").alias("clientes")))
 
 
+def counts_for_buyer(as_of: dt.date) -> Column:
+    """Buyer-side closings that count: those with a valid recent letter-of-intent date."""
+    return (F.col("dummie_des_c_fecha_carta_intencion") == 0) & recent_ts(F.col("c_fecha_carta_intencion"), as_of)
+
+
+def counts_for_agency(as_of: dt.date) -> Column:
+    """Agency closings that count: those with a broker and an agreement date, recent by intent date (else agreement date)."""
+    intent, agreement = F.col("fecha_carta_de_intencion"), F.col("fecha_promesa_compra_venta")
+    return (F.col("correo_broker").isNotNull() & agreement.isNotNull()
+            # implied by the next test, and simple enough to reach the Parquet scan
+            & (recent_ts(intent, as_of) | recent_ts(agreement, as_of))
+            & recent_ts(F.coalesce(intent, agreement), as_of))
+
+
 def daily_buyer_closings(buyer: DataFrame, as_of: dt.date) -> DataFrame:
-    """Buyer-side closings with a valid recent letter-of-intent date, counted on the agreement day."""
-    kept = buyer.where((F.col("dummie_des_c_fecha_carta_intencion") == 0)
-                       & recent_ts(F.col("c_fecha_carta_intencion"), as_of))
-    return (kept.groupBy(F.lower("c_broker").alias("broker"), F.col("c_comercial").alias("comercial"),
+    """Buyer-side closings (see :func:`counts_for_buyer`) per agreement day."""
+    return (buyer.where(counts_for_buyer(as_of)).groupBy(F.lower("c_broker").alias("broker"), F.col("c_comercial").alias("comercial"),
                          day_of(F.col("c_fecha_promesa")).alias("date"))
             .agg(F.count(F.lit(1)).alias("cierres_ibuyer")))
 
 
 def daily_agency_closings(agency: DataFrame, as_of: dt.date) -> DataFrame:
-    """Agency closings with a broker and an agreement date, recent by intent date (else agreement
-    date), counted on the agreement day."""
-    intent, agreement = F.col("fecha_carta_de_intencion"), F.col("fecha_promesa_compra_venta")
-    kept = agency.where(F.col("correo_broker").isNotNull() & agreement.isNotNull()
-                        # implied by the next test, and simple enough to reach the Parquet scan
-                        & (recent_ts(intent, as_of) | recent_ts(agreement, as_of))
-                        & recent_ts(F.coalesce(intent, agreement), as_of))
-    return (kept.groupBy(F.lower("correo_broker").alias("broker"), F.col("comercial"),
-                         day_of(agreement).alias("date"))
+    """Agency closings (see :func:`counts_for_agency`) per agreement day."""
+    return (agency.where(counts_for_agency(as_of)).groupBy(
+        F.lower("correo_broker").alias("broker"), F.col("comercial"), day_of(F.col("fecha_promesa_compra_venta")).alias("date"))
             .agg(F.count(F.lit(1)).alias("cierres_inmo")))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embudo.functions import day_of, parse_long_strict
@@ -135,3 +135,27 @@ def with_flags(core: DataFrame, flags: DataFrame) -> DataFrame:
     joined = core.join(flags, ["broker_id", "date"], "left")
     return joined.select(*core.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                           for c in FLAG_COLUMNS])
+
+
+def followups_kept(followups: DataFrame, contacts: DataFrame, directory: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per rep and month of the plan: planned follow-ups, and how many were followed by a contact on that day, within a
+    week, not yet (the week isn't over) or not at all, with the mean days waited.
+
+    A plan is a broker and a day; its contact is the broker's first on that day or later. Both sides are reduced to one row
+    per broker and day before they are put in order.
+    """
+    plans = followups.select("broker_id", day_of(F.col("fecha_seguimiento")).alias("day"), F.lit(1).alias("planned"), F.lit(0).alias("met"))
+    met = contacts.where(day_of(F.col("fecha")) <= F.lit(as_of)).select(
+        parse_long_strict(F.col("broker_id")).alias("broker_id"), day_of(F.col("fecha")).alias("day"), F.lit(0).alias("planned"), F.lit(1).alias("met"))
+    days = (plans.unionByName(met).where(F.col("broker_id").isNotNull() & F.col("day").isNotNull())
+            .groupBy("broker_id", "day").agg(F.max("planned").alias("planned"), F.max("met").alias("met")))
+    onwards = Window.partitionBy("broker_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    wait = F.date_diff(F.min(F.when(F.col("met") == 1, F.col("day"))).over(onwards), F.col("day"))
+    waits = days.withColumn("wait", wait).where("planned = 1")
+    kept = F.coalesce(F.col("wait") <= 7, F.lit(False))
+    open_week = F.date_add("day", 7) > F.lit(as_of)
+    return (waits.join(directory.select("broker_id", F.col("correo_comercial").alias("comercial")), "broker_id", "left")
+            .groupBy("comercial", F.trunc("day", "month").alias("month")).agg(
+                F.count("*").alias("planned"), F.count_if(F.col("wait") == 0).alias("on_day"),
+                F.count_if(kept & (F.col("wait") > 0)).alias("in_week"), F.count_if(~kept & open_week).alias("pending"),
+                F.count_if(~kept & ~open_week).alias("missed"), F.avg(F.when(kept, F.col("wait"))).alias("mean_wait")))
