@@ -78,8 +78,9 @@ def find(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     words = rows.withColumn("hashes", word_hashes(F.col("text"))).drop("text")
     looked = F.concat(_labelled(F.col("prints"), WINDOW), *[_labelled(_runs("hashes", n), n) for n in short])
     # no hint: the items' prints are broadcast if they are small and joined by shuffling if not
-    found = (with_fingerprints(words).select(*KEY, F.size("hashes").alias("n_words"), F.explode_outer(looked).alias("p"))
-             .select(*KEY, "n_words", "p.*")
+    # the words are counted before the fingerprints become rows, or each row would carry all words of its text
+    found = (with_fingerprints(words).select(*KEY, F.size("hashes").alias("n_words"), looked.alias("looked"))
+             .select(*KEY, "n_words", F.explode_outer("looked").alias("p")).select(*KEY, "n_words", "p.*")
              .join(prints.withColumn("hit", F.lit(1)), ["length", "print"], "left")
              .groupBy(*KEY).agg(F.max("n_words").cast("long").alias("n_words"), F.max("hit").alias("hit")))
     found = materialise(found)

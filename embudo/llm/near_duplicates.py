@@ -8,7 +8,9 @@ an overlap of exactly 80 per cent are missed with a probability below one in 100
 
 What the join brings together is compared on the full sets, in blocks of bounded size. A block returns
 which documents hang together in it, not its pairs, so results grow with the number of documents
-even where thousands resemble each other. Equal sets count as one from the start.
+even where thousands resemble each other. Where many meet, each is compared within its part of them first; only
+sets that don't hang together with the others after that are compared with all. So the work on copies grows with their
+number, while sets that are alike but stay below the threshold cost more. Equal sets count as one from the start.
 
 A document under four words has its whole word sequence as its only element. Odd input: null texts and
 texts without words have no set and stay alone; repeated rows are copies of each other; an id may stand
@@ -144,35 +146,63 @@ def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFram
         F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y"))
         .where("n > 1").groupBy("n", "elements", "x", "y").agg(F.min("key").alias("key")))
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("elements") / BLOCK_ELEMENTS)).cast("int")
-    members = (looked.join(buckets.select("key", parts.alias("parts")), "key")
-               .withColumn("part", F.pmod(F.xxhash64("class", "key"), F.col("parts")).cast("int")))
-    # a large bucket is cut into parts, and every two parts are compared in a block of their own
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
-    members = materialise(members.select("class", "key", "part", F.explode(others).alias("other")).select(
-        "class", "key", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")))
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0):
-            sets = [shingles(t).tobytes() for t in texts_of(batch, 0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets)), pa.array(sets, pa.binary())],
-                                             names=["class", "elements"])
-
-    # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
-    chosen = (signed.join(members.select("class").distinct(), "class", "left_semi").groupBy("class").agg(first_row().alias("row"))
-              .select("row.doc_id", "row.text_hash"))
-    texts = join_rows(docs.select(*row_key(doc_id, text), F.col(text).alias("text")), chosen, "left_semi").select("text")
-    sets = texts.mapInArrow(elements, "class string, elements binary").dropDuplicates(["class"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        names = table.column("class")
-        group = groups_in_block([np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()])
-        joined = np.bincount(group, minlength=len(group))[group] > 1
-        block = "/".join(str(table.column(c)[0].as_py()) for c in ("key", "a", "b"))
-        return pa.table({"class": names.filter(pa.array(joined)),
-                         "link": pa.array([f"{block}/{g}" for g in group[joined]], pa.string())})
-
-    return members.join(sets, "class").groupBy("key", "a", "b").applyInArrow(compare, "class string, link string")
+    members = materialise(looked.join(buckets.select("key", parts.alias("parts")), "key")
+                          .select("class", "key", "parts", _part(F.col("parts")).alias("part")))
+
+    def compared(blocks: DataFrame) -> DataFrame:
+        """The links within blocks (class, key, a, b)."""
+        # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
+        chosen = (signed.join(blocks.select("class").distinct(), "class", "left_semi").groupBy("class").agg(first_row().alias("row"))
+                  .select("row.doc_id", "row.text_hash"))
+        texts = join_rows(docs.select(*row_key(doc_id, text), F.col(text).alias("text")), chosen, "left_semi").select("text")
+        sets = texts.mapInArrow(_elements, "class string, elements binary").dropDuplicates(["class"])
+        return blocks.join(sets, "class").groupBy("key", "a", "b").applyInArrow(_compare, "class string, link string")
+
+    # a large bucket is cut into parts; one of its sets joins every part, which connects the parts if they are alike
+    large = members.where("parts > 1")
+    guests = large.groupBy("key").agg(F.min("class").alias("class"), F.max("parts").alias("parts")).select(
+        "class", "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("a"))
+    blocks = members.select("class", "key", F.col("part").alias("a")).unionByName(guests).distinct().withColumn("b", F.lit(-1))
+    if large.isEmpty():
+        return compared(blocks)
+    links = materialise(compared(blocks))
+    rest = materialise(strangers(large, connected_components(links, "class", "link")))
+    return links if rest.isEmpty() else links.unionByName(compared(rest))
+
+
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("class", "key"), parts).cast("int")
+
+
+def strangers(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Blocks (class, key, a, b) in which the sets of a bucket that don't yet hang together with most of it meet all others.
+
+    Copies of one text hang together by now, so what is left to compare grows with the number of copies and not with
+    its square.
+    """
+    labelled = members.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    main = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")))
+    few = F.greatest(F.lit(1), F.ceil((F.col("n") - F.col("most")) / BLOCK_SETS)).cast("int")
+    left = join_spread(labelled, main.where("n > most").select("key", "main", few.alias("few")), "key", "class").where("main IS NOT NULL")
+    asking = left.where("label != main").select(
+        "class", "key", _part(F.col("few")).alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("b"))
+    asked = left.select("class", "key", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("a"), F.col("part").alias("b"))
+    return asking.unionByName(asked).distinct()
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, 0):
+        sets = [shingles(t).tobytes() for t in texts_of(batch, 0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets)), pa.array(sets, pa.binary())], names=["class", "elements"])
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    names = table.column("class")
+    group = groups_in_block([np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()])
+    joined = np.bincount(group, minlength=len(group))[group] > 1
+    block = "/".join(str(table.column(c)[0].as_py()) for c in ("key", "a", "b"))
+    return pa.table({"class": names.filter(pa.array(joined)), "link": pa.array([f"{block}/{g}" for g in group[joined]], pa.string())})
 
 
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
