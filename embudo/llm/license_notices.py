@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from functools import lru_cache
+from textwrap import wrap
 
 #: What notices call each licence.
 NAMES = {
@@ -61,11 +62,17 @@ SENTENCES = {
     "BSD-4-Clause": ["All advertising materials mentioning features or use of this software must display the following acknowledgement"],
     "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "HPND": ["Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without fee is hereby "
+             "granted, provided that the above copyright notice appear in all copies"],
+    "Artistic-1.0": ["The intent of this document is to state the conditions under which a Package may be copied"],
+    "Python-2.0": ["Python Software Foundation License Version 2", "PSF License Agreement for Python",
+                   "This License Agreement is between the Python Software Foundation and the Individual or Organization"],
     "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
                 "accompanying documentation covered by this license"],
 }
 #: Texts of these licences hold sentences of the licences behind them, which then don't count.
-HOLDS = {"MIT-0": {"MIT"}, "0BSD": {"ISC"}, "BSD-3-Clause": {"BSD-2-Clause"}, "BSD-4-Clause": {"BSD-2-Clause", "BSD-3-Clause"}}
+HOLDS = {"MIT-0": {"MIT"}, "0BSD": {"ISC"}, "BSD-3-Clause": {"BSD-2-Clause"}, "BSD-4-Clause": {"BSD-2-Clause", "BSD-3-Clause"},
+         "HPND": {"ISC", "0BSD"}, "Artistic-1.0": {"BSD-3-Clause"}, "Artistic-2.0": {"BSD-3-Clause"}, "Python-2.0": {"HPND", "ISC", "0BSD", "BSD-3-Clause"}}
 
 #: Spellings that mean the same, applied in this order to text in lower case.
 SPELLINGS = [(re.compile(pattern), plain) for pattern, plain in [
@@ -92,10 +99,12 @@ TAG_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.:+-]*\)*"
 TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({TAG_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{TAG_ID})*)", re.IGNORECASE)
 #: Also read by Spark, so without Python's own syntax.
 SPEAKS = ("(?i)licen[cs]e|creative commons|\\bcc[- ]by|\\bcc0|gpl|\\bmpl|permission (is|to use)|redistribution and use|endorse or promote|"
-          "neither the name|advertising materials|unencumbered|wtfpl|mit no attribution|all rights reserved")
+          "neither the name|advertising materials|state the conditions under which|unencumbered|wtfpl|mit no attribution|all rights reserved")
 #: Claims or grants of rights, whatever the licence.
 CLAIMS = re.compile(r"all rights reserved|spdx-license-identifier:|\blicen[cs]ed (\w+ ){0,3}under\b|\bunder [^\n]{0,80}\blicen[cs]e\b|"
                     r"permission is (hereby )?granted|permission to use, copy|redistribution and use in", re.IGNORECASE)
+#: Characters in a line of a notice.
+WIDTH = 120
 #: Pointers to a licence file, which leave the licence to that file.
 POINTS = re.compile(r"\b(see|in|with|read)\b[^.\n]{0,40}\b(LICEN[CS]E|COPYING)\b|\b(LICEN[CS]E|COPYING|licen[cs]e)(\.\w+)? file\b")
 
@@ -161,7 +170,8 @@ def recognise(text: str, least: float = 0.6) -> tuple[str | None, float | None]:
     tag = TAG.search(text)
     if tag:
         return re.sub(r"[\w.+-]+", lambda name: IDS.get(name[0].lower(), name[0]), tag[1]), 1.0
-    lines, found = text.split("\n"), {}
+    # long lines are wrapped like others, so a licence on one line is found and passages stay short
+    lines, found = [part for line in text.split("\n") for part in (wrap(line, WIDTH) if len(line) > WIDTH else [line])], {}
     for at, line in enumerate(lines):
         if re.search(SPEAKS, line):
             for first, last in ((at, at + 1), (at, at + 2), (at, at + 3), (at - 1, at + 1), (at - 1, at + 2)):

@@ -47,7 +47,7 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of credentials in every document."""
     docs, ledger = table(spark, root, "documents").select("doc_id", "text"), secret_ledger(spark, root)
     secret_scan.scan(docs, ledger)
-    found = secret_scan.findings(docs, ledger)
+    found = secret_scan.findings(docs, ledger, keep=["doc_id"])
     count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return (found.select("row.doc_id", count("assign"), count("access"), count("hex"), spans_text(F.col("findings")).alias("spans"))
             .select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans"))

@@ -12,6 +12,7 @@ adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -106,9 +107,10 @@ def scan(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ..
     scan_contents(todo, rules).write.mode("append").parquet(ledger)
 
 
-def findings(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` as a struct column ``row`` with ``findings`` of the given rules, by start and rule order.
+def findings(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` as a struct ``row``, with ``findings`` of the given rules by start and rule order.
 
+    Rows are moved to their findings, so leave out the text where only the places are wanted.
     What the ledger holds from other versions of a rule doesn't count.
     """
     order = {rule.kind: i for i, rule in enumerate(rules)}
@@ -119,7 +121,7 @@ def findings(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule
              .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(
                  F.col("f.start").alias("start"), rank[F.col("f.kind")].alias("rank"), F.col("f.end").alias("end"),
                  F.col("f.kind").alias("kind")))).alias("findings")))
-    rows = docs.select(F.struct("*").alias("row"), content_address(text).alias("blob"))
+    rows = docs.select(F.struct(*keep).alias("row"), content_address(text).alias("blob"))
     empty = F.array().cast("array<struct<start:long,rank:int,end:long,kind:string>>")
     return rows.join(found, "blob", "left").select("row", F.coalesce("findings", empty).alias("findings"))
 

@@ -3,7 +3,7 @@
 Archives are text files that Spark writes itself, so they appear whole or not at all on any storage. A
 page whose payload equals that of another page becomes a short revisit record of the page with the
 largest id. Every record starts with a boundary line that is drawn anew for each archive, so no
-payload can be mistaken for a record and large archives can be read in parallel.
+payload can be mistaken for a record. The files of an archive are read in parallel, each by one task.
 
 Each archive file gives a run of index entries. The entries are dealt out by ranges of URL key and time;
 in each range the sorted runs are merged by a loser tree, which compares an entry with one rival per
@@ -17,14 +17,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.session import materialise
 
 VERSION = "WARC/1.1"
+#: What a revisit record says about its relation to the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 END = "\r\n\r\n"
 INDEX = ("url_key string, captured string, page_id long, payload_bytes long, payload_digest string, "
@@ -62,7 +66,8 @@ def write(pages: DataFrame, path: str, captured: str, page_id: str = "page_id",
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(captured)), line("WARC-Target-URI", F.regexp_replace("url", "[\\x00-\\x20\\x7F]+", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("WARC-Payload-Length", F.col("bytes").cast("string")),
-        F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))),
+                                 line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit(END), "block")
     (rows.join(copies, ["digest", "bytes"], "left").withColumn("block", block).select(record.alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
@@ -141,18 +146,21 @@ def merge_indexes(entries: DataFrame) -> DataFrame:
     """
     order = ["url_key", "captured", "page_id"]
 
+    def entries_of(table: pa.Table, start: int, end: int) -> Iterator[tuple]:
+        """(key, place) of a run's entries, a thousand at a time; nulls come first."""
+        for at in range(start, end, 1000):
+            part = table.slice(at, min(1000, end - at))
+            keys = zip(*[[(value is not None, value) for value in part.column(c).to_pylist()] for c in order])
+            yield from zip(([(known, value) if known else (False, 0) for known, value in key] for key in keys), range(at, end))
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
+        if not (held := [batch for batch in batches if batch.num_rows]):
             return
-        table = pa.Table.from_batches(held)
-        runs: dict[str, list[int]] = {}
-        for at, run in enumerate(table.column("run").to_pylist()):
-            runs.setdefault(run, []).append(at)
-        keys = list(zip(*[table.column(c).to_pylist() for c in order]))
-        first = lambda key: tuple((value is not None, value) if value is not None else (False, 0) for value in key)
-        tree = LoserTree([((first(keys[at]), at) for at in places) for places in runs.values()])
-        merged = table.take(pa.array([at for _, at in tree], pa.int64())).drop_columns("run")
-        yield from merged.to_batches(10_000)
+        table = pa.Table.from_batches(held).combine_chunks()
+        ends = pc.run_end_encode(table.column("run").chunk(0)).run_ends.to_pylist()
+        places = (place for _, place in LoserTree([entries_of(table, a, b) for a, b in zip([0, *ends], ends)]))
+        while part := list(islice(places, 10_000)):
+            yield from table.take(pa.array(part)).drop_columns("run").to_batches()
 
     # the ranges come from a sample of the entries, so these are stored first
     dealt = materialise(entries.select("run", *(column.split()[0] for column in INDEX.split(", ")))).repartitionByRange(*order).sortWithinPartitions("run", *order)
