@@ -3,6 +3,7 @@ credentials, and encodes what is left. Every stage reads what the stage before i
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from embudo.llm import contamination, near_duplicates, pieces, quality, secret_scan
@@ -46,11 +47,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Applies all stages to the table ``documents`` in ``root``."""
-    docs = table(spark, root, "documents")
+def finished(spark: SparkSession, folder: str) -> set[str]:
+    """The stages whose results lie complete in ``folder``."""
+    try:
+        return {row.stage for row in spark.read.parquet(f"{folder}/finished").collect()}
+    except AnalysisException:  # no stage has finished there
+        return set()
+
+
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Applies all stages to the table ``documents`` in ``root``.
+
+    Each stage's result is stored in ``folder``. A run that was stopped goes on after its last finished stage when it is given
+    the same folder again; without one, every run takes a new folder. Use a folder for one state of the documents only.
+    """
+    folder = folder or new_folder(spark, "corpus-pipeline")
+    docs, done = table(spark, root, "documents"), finished(spark, folder)
     for name, stage in STAGES:
-        path = new_folder(spark, name.replace(" ", "-"))
-        stage(spark, docs, root).write.parquet(path)
+        path = f"{folder}/{name.replace(' ', '-')}"
+        if name not in done:
+            stage(spark, docs, root).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([(name,)], "stage string").coalesce(1).write.mode("append").parquet(f"{folder}/finished")
         docs = spark.read.parquet(path)
     return docs
