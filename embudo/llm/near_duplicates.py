@@ -38,6 +38,8 @@ SHINGLE = 4
 CHUNKS, SYMBOLS = 7, 4
 #: Bounds of a block: sets, and elements in all its sets.
 BLOCK_SETS, BLOCK_ELEMENTS = 512, 2_000_000
+#: Rows of document keys, of some 20 bytes each, that are sent to all tasks.
+SENT_ROWS = 1_000_000
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -150,23 +152,29 @@ def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFram
                           .select("class", "key", "parts", _part(F.col("parts")).alias("part")))
 
     def compared(blocks: DataFrame) -> DataFrame:
-        """The links within blocks (class, key, a, b)."""
+        """(class, link, key, guest) of the sets that hang together with others of their block (class, key, a, b, guest).
+        ``guest`` is the smallest guest that they hang together with, or 0."""
         # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
-        chosen = (signed.join(blocks.select("class").distinct(), "class", "left_semi").groupBy("class").agg(first_row().alias("row"))
-                  .select("row.doc_id", "row.text_hash"))
-        texts = join_rows(docs.select(*row_key(doc_id, text), F.col(text).alias("text")), chosen, "left_semi").select("text")
+        chosen = materialise(signed.join(blocks.select("class").distinct(), "class", "left_semi").groupBy("class")
+                             .agg(first_row().alias("row")).select("row.doc_id", "row.text_hash"))
+        rows = docs.select(*row_key(doc_id, text), F.col(text).alias("text"))
+        # few rows are sent to the texts; beyond the limit both are shuffled
+        texts = join_rows(rows, F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen, "left_semi").select("text")
         sets = texts.mapInArrow(_elements, "class string, elements binary").dropDuplicates(["class"])
-        return blocks.join(sets, "class").groupBy("key", "a", "b").applyInArrow(_compare, "class string, link string")
+        return blocks.join(sets, "class").groupBy("key", "a", "b").applyInArrow(_compare, "class string, link string, key long, guest int")
 
-    # a large bucket is cut into parts; one of its sets joins every part, which connects the parts if they are alike
+    nobody = F.lit(0).alias("guest")
+    blocks = members.select("class", "key", F.col("part").alias("a"), F.lit(-1).alias("b"), nobody)
     large = members.where("parts > 1")
-    guests = large.groupBy("key").agg(F.min("class").alias("class"), F.max("parts").alias("parts")).select(
-        "class", "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("a"))
-    blocks = members.select("class", "key", F.col("part").alias("a")).unionByName(guests).distinct().withColumn("b", F.lit(-1))
     if large.isEmpty():
         return compared(blocks)
-    links = materialise(compared(blocks))
-    rest = materialise(strangers(large, connected_components(links, "class", "link")))
+    # a large bucket is cut into parts; some of its sets are guests in every part, which connects the parts if they are alike
+    some = F.array_distinct(F.array(F.min("class"), F.max("class"), F.min_by("class", F.xxhash64("class"))))
+    guests = (large.groupBy("key").agg(F.max("parts").alias("parts"), some.alias("some"))
+              .select("key", "parts", F.posexplode("some").alias("guest", "class"))
+              .select("class", "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("a"), F.lit(-1).alias("b"), F.col("guest") + 1))
+    links = materialise(compared(blocks.union(guests).groupBy("class", "key", "a", "b").agg(F.max("guest").alias("guest"))))
+    rest = materialise(strangers(large, links).withColumn("guest", nobody))
     return links if rest.isEmpty() else links.unionByName(compared(rest))
 
 
@@ -174,18 +182,20 @@ def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("class", "key"), parts).cast("int")
 
 
-def strangers(members: DataFrame, labels: DataFrame) -> DataFrame:
+def strangers(members: DataFrame, links: DataFrame) -> DataFrame:
     """Blocks (class, key, a, b) in which the sets of a bucket that don't yet hang together with most of it meet all others.
 
-    Copies of one text hang together by now, so what is left to compare grows with the number of copies and not with
-    its square.
+    Copies of one text hang together with the same guest by now, so what is left to compare grows with the number of copies
+    and not with its square.
     """
-    labelled = members.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
-    main = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
-            .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")))
-    few = F.greatest(F.lit(1), F.ceil((F.col("n") - F.col("most")) / BLOCK_SETS)).cast("int")
-    left = join_spread(labelled, main.where("n > most").select("key", "main", few.alias("few")), "key", "class").where("main IS NOT NULL")
-    asking = left.where("label != main").select(
+    known = members.join(links.groupBy("class", "key").agg(F.min("guest").alias("guest")), ["class", "key"], "left")
+    known = known.withColumn("guest", F.coalesce("guest", F.lit(0)))
+    main = (known.groupBy("key", "guest").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max_by("guest", F.struct(F.when(F.col("guest") > 0, F.col("n")), "guest")).alias("main"), F.sum("n").alias("all"),
+                 F.coalesce(F.max(F.when(F.col("guest") > 0, F.col("n"))), F.lit(0)).alias("most")))
+    few = F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("most")) / BLOCK_SETS)).cast("int")
+    left = join_spread(known, main.where("all > most").select("key", "main", few.alias("few")), "key", "class").where("main IS NOT NULL")
+    asking = left.where("guest = 0 OR guest != main").select(
         "class", "key", _part(F.col("few")).alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("b"))
     asked = left.select("class", "key", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("a"), F.col("part").alias("b"))
     return asking.unionByName(asked).distinct()
@@ -198,11 +208,16 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    names = table.column("class")
     group = groups_in_block([np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()])
     joined = np.bincount(group, minlength=len(group))[group] > 1
+    guests = table.column("guest").to_numpy()
+    known = np.full(len(group), len(group) + 4)
+    np.minimum.at(known, group[guests > 0], guests[guests > 0])
+    known[known > len(group) + 3] = 0
     block = "/".join(str(table.column(c)[0].as_py()) for c in ("key", "a", "b"))
-    return pa.table({"class": names.filter(pa.array(joined)), "link": pa.array([f"{block}/{g}" for g in group[joined]], pa.string())})
+    found = table.select(["class", "key"]).filter(pa.array(joined))
+    return pa.table({"class": found.column("class"), "link": pa.array([f"{block}/{g}" for g in group[joined]], pa.string()),
+                     "key": found.column("key"), "guest": pa.array(known[group[joined]], pa.int32())})
 
 
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,7 +226,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     ``component_id`` is the smallest id of the group, and ``kept`` marks the document that has it.
     """
     signed = materialise(signatures(docs, doc_id, text))
-    components = connected_components(link(signed, docs, doc_id, text), "class", "link")
+    components = connected_components(link(signed, docs, doc_id, text).select("class", "link"), "class", "link")
     members = signed.where(F.col("class").isNotNull()).groupBy("class").agg(first_row().alias("least"), F.count("*").alias("n"))
     named = members.join(components, "class", "left").withColumn("component", F.coalesce("label", "class"))
     least = named.groupBy("component").agg(F.min("least").alias("first"), F.sum("n").alias("size")).where("size > 1")
