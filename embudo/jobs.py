@@ -559,7 +559,7 @@ def closings_regression(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def attempt_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Failure predictions for task attempts from job, task, operator, hour and history."""
     t = Tables(spark, root)
-    return ins.attempt_failure_classifier(_attempts(t), t.dag_tasks)
+    return ins.attempt_failure_classifier(_parsed_once(t), t.dag_tasks)
 
 
 def broker_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

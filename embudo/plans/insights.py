@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from embudo.functions import month_diff, normalise_mail, recent_ts
 from embudo.operators.graph import connected_components
+from embudo.operators.timeline import running_totals
 from embudo.session import materialise
 
 FUNNEL_TERMS = ["logueos", "clientes", "visitas", "ofertas"]
@@ -29,14 +30,12 @@ def top_active_brokers(activity: DataFrame, as_of: dt.date, k: int = 10) -> Data
 def approx_distinct_clients_per_rep(leads: DataFrame, directory: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct clients per rep and month of lead creation.
 
-    Leads are first reduced to distinct (broker id, month, client), which drops the status
-    history, then attached to the directory's rep; one HyperLogLog++ sketch per (rep, month) is
-    built map-side and merged after the shuffle. Sketches exist only per rep-month, where
-    they pay off, never per broker (most broker-months hold a handful of clients).
-    ``rsd`` = 0.01 keeps the relative error near 1%.
+    Each lead takes the rep of its broker and goes into one HyperLogLog++ sketch per (rep, month), built
+    before the shuffle and merged after it. Repeated clients leave a sketch as it is, so the status history
+    of a lead needs no removing first. ``rsd`` = 0.01 keeps the relative error near 1%.
     """
     clients = (leads.where(F.col("created_at").isNotNull())
-               .select("broker_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "nid").distinct())
+               .select("broker_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "nid"))
     reps = directory.select("broker_id", "correo_comercial")
     return (clients.join(reps, "broker_id", "left")
             .groupBy("correo_comercial", "month")
@@ -83,20 +82,25 @@ def closings_regression(funnel_rows: DataFrame) -> DataFrame:
 
 def attempt_features(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
     """Started attempts, their label (1 when not SUCCESS, NULL without a final state) and features: job, task,
-    operator, hour of start, attempt number and the task's failure rate over its earlier
-    attempts (history known before the attempt started)."""
-    labelled = (attempts.where(F.col("start_ts").isNotNull())
-                .join(tasks.groupBy("dag_id", "task_id").agg(F.max("retries").alias("retries")), ["dag_id", "task_id"], "left"))
-    history = (Window.partitionBy("dag_id", "task_id").orderBy("start_ts", "run_id", "attempt")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    failed = (F.col("state") != "SUCCESS").cast("double")
-    return labelled.select(
+    operator, hour of start, attempt number, and number and failure rate of the task's attempts that had ended
+    before this one started. Attempts still running then don't count, since nobody knew their outcome."""
+    failed = F.col("state") != "SUCCESS"
+    columns = ["dag_id", "run_id", "task_id", "attempt", "operator", "state"]
+    starts = attempts.where(F.col("start_ts").isNotNull()).select(*columns, F.col("start_ts").alias("at"), F.lit(0).alias("ended"))
+    ends = (attempts.where((F.col("end_ts") >= F.col("start_ts")) & F.col("state").isNotNull())
+            .select(*columns, F.col("end_ts").alias("at"), F.lit(1).alias("ended")))
+    # starts come before ends of the same instant, so that no attempt counts itself
+    known = running_totals(starts.unionByName(ends), ["dag_id", "task_id"], "at",
+                           {"past_attempts": F.col("ended"), "past_failures": F.when(failed, F.col("ended")).otherwise(0)},
+                           ties=["ended", "run_id", "attempt"]).where("ended = 0")
+    retries = tasks.groupBy("dag_id", "task_id").agg(F.max("retries").alias("retries"))
+    return known.join(retries, ["dag_id", "task_id"], "left").select(
         "dag_id", "run_id", "task_id", "attempt", F.coalesce("operator", F.lit("unknown")).alias("operator"),
-        F.hour("start_ts").cast("double").alias("hour"), F.col("attempt").cast("double").alias("attempt_no"),
+        F.hour("at").cast("double").alias("hour"), F.col("attempt").cast("double").alias("attempt_no"),
         F.least(F.coalesce("retries", F.lit(0)), F.lit(1)).cast("double").alias("retries"),
-        F.coalesce(F.avg(failed).over(history), F.lit(0.0)).alias("past_fail_rate"),
-        F.count(F.lit(1)).over(history).cast("double").alias("past_attempts"),
-        failed.alias("label"))
+        F.coalesce(F.try_divide("past_failures", "past_attempts"), F.lit(0.0)).alias("past_fail_rate"),
+        F.col("past_attempts").cast("double").alias("past_attempts"),
+        failed.cast("double").alias("label"))
 
 
 def attempt_failure_classifier(attempts: DataFrame, tasks: DataFrame, test_share: int = 5) -> DataFrame:

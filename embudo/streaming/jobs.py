@@ -11,6 +11,8 @@ once, and the Parquet file sink commits through its own log, so no row is lost o
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,9 @@ from embudo.plans.scorecard import LOGIN, OFFER, VISIT_BOOKED
 from embudo.sources import logs as L
 from embudo.sources.tables import SCHEMAS, table_path
 
+# Where the totals as of a batch lie.
+COMPACTED = "batch_id int, folder string"
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the storage that holds it."""
@@ -88,26 +93,43 @@ def _activity_counts(df: DataFrame) -> list:
 
 
 def start_broker_day_counts(spark: SparkSession, root: str, out: str, trigger: str | None = None,
-        max_files: int | None = None) -> StreamingQuery:
+        max_files: int | None = None, compact_every: int = 100) -> StreamingQuery:
     """Maintains login, visit and offer counts per broker id and activity day; nothing is dropped
     for lateness. The running totals live in the checkpointed state; each micro-batch appends
     only the groups it changed (update mode), with their new totals, to ``out/changes`` under its
-    batch id. A replayed batch overwrites its own partition, so the table stays exact."""
+    batch id. A replayed batch overwrites its own partition, so the table stays exact. After every
+    ``compact_every`` batches all totals are written together, and readers skip the changes before."""
     stream = read_stream(spark, root, "broker_activity", max_files)
     counts = stream.groupBy("broker_id", F.to_date("date").alias("day")).agg(*_activity_counts(stream))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         (batch.withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/changes"))
+        if (epoch + 1) % compact_every == 0:
+            compact_counts(spark, out, epoch)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{out}/_checkpoints/counts"))
     return _run(writer, trigger)
 
 
+def compact_counts(spark: SparkSession, out: str, epoch: int) -> None:
+    """Writes the totals as of batch ``epoch`` to a folder of their own, then lists that folder in
+    ``out/compacted``. Totals half written by a stopped run are never listed, so nobody reads them."""
+    folder = f"{out}/totals/{epoch}-{uuid.uuid4().hex}"
+    current_counts(spark, out).withColumn("batch_id", F.lit(epoch)).write.parquet(folder)
+    spark.createDataFrame([(epoch, folder)], COMPACTED).coalesce(1).write.mode("append").parquet(f"{out}/compacted")
+
+
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest totals per (broker id, day) from the change table."""
+    """The latest totals per (broker id, day): those last written together and the changes since."""
     changes = spark.read.parquet(f"{out}/changes")
+    listed = f"{out}/compacted"
+    last = None
+    if _is_folder(spark, listed):
+        last = spark.read.schema(COMPACTED).parquet(listed).agg(F.max(F.struct("batch_id", "folder"))).first()[0]
+    if last:
+        changes = changes.where(F.col("batch_id") > last.batch_id).unionByName(spark.read.parquet(last.folder))
     latest = changes.groupBy("broker_id", "day").agg(
         F.max(F.struct("batch_id", "rows", "logueos", "visitas", "ofertas")).alias("c"))
     return latest.select("broker_id", "day", "c.rows", "c.logueos", "c.visitas", "c.ofertas")

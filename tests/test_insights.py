@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 
 from embudo import jobs
 from embudo.functions.columns import normalise_mail, parse_long_strict
+from embudo.plans.insights import attempt_features
 from tests.conftest import data_dir, rows
 
 
@@ -84,6 +85,21 @@ def test_identity_clusters_union_find(spark, sf001):
     assert got == expected
 
 
+def test_failure_history_holds_only_what_was_known_at_the_start(spark):
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    # made-up attempts of one task: r2 starts while r1 runs, r3 starts as r2 ends, r5 never ended
+    attempts = spark.createDataFrame(
+        [("job", "r1", "load", 1, None, "FAILED", at(1), at(4)), ("job", "r2", "load", 1, None, "SUCCESS", at(2), at(5)),
+         ("job", "r3", "load", 1, None, "SUCCESS", at(5), at(5)), ("job", "r4", "load", 1, None, "FAILED", at(6), at(7)),
+         ("job", "r5", "load", 1, None, None, at(8), None), ("job", "r6", "other", 1, None, "SUCCESS", at(9), at(9)),
+         ("job", "r7", "load", 1, None, "SUCCESS", None, None)],
+        "dag_id string, run_id string, task_id string, attempt int, operator string, state string, start_ts timestamp, end_ts timestamp")
+    tasks = spark.createDataFrame([("job", "load", 2)], "dag_id string, task_id string, retries int")
+    got = {r.run_id: (r.past_attempts, r.past_fail_rate, r.label) for r in attempt_features(attempts, tasks).collect()}
+    assert got == {"r1": (0, 0, 1), "r2": (0, 0, 0), "r3": (1, 1, 0), "r4": (3, pytest.approx(1 / 3), 1),
+                   "r5": (4, 0.5, None), "r6": (0, 0, 0)}
+
+
 def test_classifier_ranks_failures_on_held_out_runs(spark):
     p = jobs.attempt_failure_classifier(spark, f"{data_dir()}/sf0.1").where("split = 'test' and label is not null").toPandas()
     failed, fine = p[p.label == 1].p_fail.to_numpy(), p[p.label == 0].p_fail.to_numpy()

@@ -64,6 +64,23 @@ def test_day_counts_keep_state_across_restarts(spark, scratch):
     assert got == sorted([(1, dt.date(2024, 1, 1), 3, 2, 0, 1), (None, dt.date(2024, 1, 1), 1, 0, 1, 0)], key=str)
 
 
+def test_counts_stay_right_over_compactions_and_restarts(spark, scratch):
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(inbox)
+
+    def take_in():
+        stj.start_broker_day_counts(spark, inbox, out, max_files=1, compact_every=2).awaitTermination()
+        return sorted(rows(stj.current_counts(spark, out)), key=str)
+
+    for name in "123":
+        land(inbox, name, [a(1, 1), a(None, int(name))])
+    first, day = dt.date(2024, 1, 1), lambda n: (None, dt.date(2024, 1, n), 1, 1, 0, 0)
+    assert take_in() == sorted([(1, first, 3, 3, 0, 0), day(1), day(2), day(3)], key=str)
+    land(inbox, "4", [a(1, 1, "oferta")])
+    assert take_in() == sorted([(1, first, 4, 3, 0, 1), day(1), day(2), day(3)], key=str)
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{out}/compacted").collect()) == [1, 3]
+
+
 def test_stream_results_equal_batch(spark, sf001, scratch):
     t = jobs.Tables(spark, sf001)
     batch_counts = (t.broker_activity.groupBy("broker_id", jobs.F.to_date("date").alias("day"))
