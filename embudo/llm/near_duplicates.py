@@ -7,10 +7,10 @@ one differs. So each chunk is looked up four times, each time without one of its
 an overlap of exactly 80 per cent are missed with a probability below one in 100,000.
 
 What the join brings together is compared on the full sets, in blocks of bounded size. A block returns
-which documents hang together in it, not its pairs, so results grow with the number of documents
-even where thousands resemble each other. Where many meet, each is compared within its part of them first; only
-sets that don't hang together with the others after that are compared with all. So the work on copies grows with their
-number, while sets that are alike but stay below the threshold cost more. Equal sets count as one from the start.
+which documents hang together in it, not its pairs. Similar texts meet under many keys, so they are compared in
+steps: each set in its largest bucket, then a few sets of each group found there, and at last, in every bucket, the sets
+outside its largest group with all others. So the work on copies grows with their number, while sets that are alike but
+stay below the threshold cost more. Equal sets count as one from the start.
 
 A document under four words has its whole word sequence as its only element. Odd input: null texts and
 texts without words have no set and stay alone; repeated rows are copies of each other; an id may stand
@@ -137,8 +137,11 @@ def groups_in_block(sets: list[np.ndarray]) -> np.ndarray:
         label = lower
 
 
-def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(class, link): classes that share a link are connected by documents with enough overlap."""
+def connected(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(class, name): classes with the same name are connected by documents with enough overlap.
+
+    Classes that met no other are left out.
+    """
     classes = materialise(signed.where(F.col("class").isNotNull()).groupBy("class").agg(
         F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
     looked = classes.select("class", "n_shingles", F.explode("keys").alias("key"))
@@ -148,56 +151,75 @@ def link(signed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFram
         F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y"))
         .where("n > 1").groupBy("n", "elements", "x", "y").agg(F.min("key").alias("key")))
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("elements") / BLOCK_ELEMENTS)).cast("int")
-    members = materialise(looked.join(buckets.select("key", parts.alias("parts")), "key")
-                          .select("class", "key", "parts", _part(F.col("parts")).alias("part")))
-
-    def compared(blocks: DataFrame) -> DataFrame:
-        """(class, link, key, guest) of the sets that hang together with others of their block (class, key, a, b, guest).
-        ``guest`` is the smallest guest that they hang together with, or 0."""
-        # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
-        chosen = materialise(signed.join(blocks.select("class").distinct(), "class", "left_semi").groupBy("class")
-                             .agg(first_row().alias("row")).select("row.doc_id", "row.text_hash"))
-        rows = docs.select(*row_key(doc_id, text), F.col(text).alias("text"))
-        # few rows are sent to the texts; beyond the limit both are shuffled
-        texts = join_rows(rows, F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen, "left_semi").select("text")
-        sets = texts.mapInArrow(_elements, "class string, elements binary").dropDuplicates(["class"])
-        return blocks.join(sets, "class").groupBy("key", "a", "b").applyInArrow(_compare, "class string, link string, key long, guest int")
-
-    nobody = F.lit(0).alias("guest")
-    blocks = members.select("class", "key", F.col("part").alias("a"), F.lit(-1).alias("b"), nobody)
-    large = members.where("parts > 1")
-    if large.isEmpty():
-        return compared(blocks)
-    # a large bucket is cut into parts; some of its sets are guests in every part, which connects the parts if they are alike
-    some = F.array_distinct(F.array(F.min("class"), F.max("class"), F.min_by("class", F.xxhash64("class"))))
-    guests = (large.groupBy("key").agg(F.max("parts").alias("parts"), some.alias("some"))
-              .select("key", "parts", F.posexplode("some").alias("guest", "class"))
-              .select("class", "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("a"), F.lit(-1).alias("b"), F.col("guest") + 1))
-    links = materialise(compared(blocks.union(guests).groupBy("class", "key", "a", "b").agg(F.max("guest").alias("guest"))))
-    rest = materialise(strangers(large, links).withColumn("guest", nobody))
-    return links if rest.isEmpty() else links.unionByName(compared(rest))
+    met = (looked.join(buckets.select("key", "n", parts.alias("parts")), "key")
+           .groupBy("class").agg(F.collect_list(F.struct("n", "key", "parts")).alias("met")))
+    named = materialise(met.withColumn("name", F.col("class")))
+    # one document stands for each class that met another; if its row is repeated, one of the equal sets is kept
+    chosen = materialise(signed.join(named.select("class"), "class", "left_semi").groupBy("class")
+                         .agg(first_row().alias("row")).select("row.doc_id", "row.text_hash"))
+    rows = docs.select(*row_key(doc_id, text), F.col(text).alias("text"))
+    # few rows are sent to the texts; beyond the limit both are shuffled
+    texts = join_rows(rows, F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen, "left_semi").select("text")
+    sets = materialise(texts.mapInArrow(_elements, "class string, elements binary").dropDuplicates(["class"]))
+
+    for blocks_of in (largest_buckets, samples, strangers):
+        blocks = materialise(blocks_of(named))
+        if blocks.isEmpty():
+            continue
+        links = blocks.join(sets, "class").groupBy("key", "a", "b").applyInArrow(_compare, "name string, link string")
+        found = connected_components(links, "name", "link")
+        named = materialise(join_spread(named, found, "name", "class").withColumn("name", F.coalesce("label", "name")).drop("label"))
+    return named.select("class", "name")
 
 
 def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("class", "key"), parts).cast("int")
 
 
-def strangers(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Blocks (class, key, a, b) in which the sets of a bucket that don't yet hang together with most of it meet all others.
+def largest_buckets(named: DataFrame) -> DataFrame:
+    """Blocks (class, name, key, a, b) in which each set meets others of its largest bucket."""
+    return (named.select("class", "name", F.array_max("met").alias("home")).select("class", "name", "home.key", "home.parts")
+            .select("class", "name", "key", _part(F.col("parts")).alias("a"), F.lit(-1).alias("b")))
+
+
+def _unsettled(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets, and the buckets whose members have several names and haven't all been compared.
+
+    ``most`` members of a bucket have the name ``main``.
+    """
+    members = named.select("class", "name", F.array_max("met")["key"].alias("home"), F.inline("met"))
+    buckets = (members.groupBy("key", "name").agg(
+        F.count("*").alias("same"), F.first("n").alias("n"), F.first("parts").alias("parts"),
+        F.bool_and((F.col("home") == F.col("key")) & (F.col("parts") == 1)).alias("compared"))
+        .groupBy("key").agg(F.count("*").alias("names"), F.max("same").alias("most"), F.max_by("name", F.struct("same", "name")).alias("main"),
+                            F.first("n").alias("n"), F.first("parts").alias("parts"), F.bool_and("compared").alias("compared"))
+        .where("names > 1 AND NOT compared").drop("compared"))
+    return members.select("class", "name", "key"), buckets
+
+
+def samples(named: DataFrame) -> DataFrame:
+    """Blocks in which up to three sets of each name in a bucket meet, where that spares comparing many more."""
+    members, buckets = _unsettled(named)
+    some = F.array_distinct(F.array(F.min("class"), F.max("class"), F.min_by("class", F.xxhash64("class"))))
+    few = F.ceil(F.col("names") * 3 / BLOCK_SETS)
+    return (members.groupBy("key", "name").agg(some.alias("some"))
+            .join(buckets.where("3 * names < n").select("key", few.alias("few")), "key")
+            .select("key", "name", "few", F.explode("some").alias("class"))
+            .select("class", "name", "key", _part(F.col("few")).alias("a"), F.lit(-1).alias("b")))
+
+
+def strangers(named: DataFrame) -> DataFrame:
+    """Blocks in which the sets of a bucket that don't yet have the name of most of it meet all others.
 
-    Copies of one text hang together with the same guest by now, so what is left to compare grows with the number of copies
+    Copies of one text have the same name by now, so what is left to compare grows with the number of copies
     and not with its square.
     """
-    known = members.join(links.groupBy("class", "key").agg(F.min("guest").alias("guest")), ["class", "key"], "left")
-    known = known.withColumn("guest", F.coalesce("guest", F.lit(0)))
-    main = (known.groupBy("key", "guest").agg(F.count("*").alias("n")).groupBy("key")
-            .agg(F.max_by("guest", F.struct(F.when(F.col("guest") > 0, F.col("n")), "guest")).alias("main"), F.sum("n").alias("all"),
-                 F.coalesce(F.max(F.when(F.col("guest") > 0, F.col("n"))), F.lit(0)).alias("most")))
-    few = F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("most")) / BLOCK_SETS)).cast("int")
-    left = join_spread(known, main.where("all > most").select("key", "main", few.alias("few")), "key", "class").where("main IS NOT NULL")
-    asking = left.where("guest = 0 OR guest != main").select(
-        "class", "key", _part(F.col("few")).alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("b"))
-    asked = left.select("class", "key", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("a"), F.col("part").alias("b"))
+    members, buckets = _unsettled(named)
+    few = F.ceil(F.col("parts") * (F.col("n") - F.col("most")) / F.col("n")).cast("int")
+    left = join_spread(members, buckets.select("key", "main", "parts", few.alias("few")), "key", "class").where("main IS NOT NULL")
+    asking = left.where("name != main").select(
+        "class", "name", "key", _part(F.col("few")).alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("b"))
+    asked = left.select("class", "name", "key", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("a"), _part(F.col("parts")).alias("b"))
     return asking.unionByName(asked).distinct()
 
 
@@ -210,14 +232,9 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(table: pa.Table) -> pa.Table:
     group = groups_in_block([np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()])
     joined = np.bincount(group, minlength=len(group))[group] > 1
-    guests = table.column("guest").to_numpy()
-    known = np.full(len(group), len(group) + 4)
-    np.minimum.at(known, group[guests > 0], guests[guests > 0])
-    known[known > len(group) + 3] = 0
     block = "/".join(str(table.column(c)[0].as_py()) for c in ("key", "a", "b"))
-    found = table.select(["class", "key"]).filter(pa.array(joined))
-    return pa.table({"class": found.column("class"), "link": pa.array([f"{block}/{g}" for g in group[joined]], pa.string()),
-                     "key": found.column("key"), "guest": pa.array(known[group[joined]], pa.int32())})
+    links = pa.array([f"{block}/{g}" for g in group[joined]], pa.string())
+    return pa.table({"name": table.column("name").filter(pa.array(joined)), "link": links}).group_by(["name", "link"]).aggregate([])
 
 
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,9 +243,8 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     ``component_id`` is the smallest id of the group, and ``kept`` marks the document that has it.
     """
     signed = materialise(signatures(docs, doc_id, text))
-    components = connected_components(link(signed, docs, doc_id, text).select("class", "link"), "class", "link")
     members = signed.where(F.col("class").isNotNull()).groupBy("class").agg(first_row().alias("least"), F.count("*").alias("n"))
-    named = members.join(components, "class", "left").withColumn("component", F.coalesce("label", "class"))
+    named = members.join(connected(signed, docs, doc_id, text), "class", "left").withColumn("component", F.coalesce("name", "class"))
     least = named.groupBy("component").agg(F.min("least").alias("first"), F.sum("n").alias("size")).where("size > 1")
     groups = named.join(least, "component").select("class", "first")
     return (join_spread(signed.drop("keys"), groups, "class", "doc_id")
