@@ -20,13 +20,16 @@ class Memo(dict):
         self.compute, self.limit = compute, limit
 
     def values_of(self, words: list[bytes]) -> list[bytes]:
-        new = [word for word in words if word not in self]
+        values = list(map(self.get, words))
+        new = [word for word, value in zip(words, values) if value is None]
+        if not new:
+            return values
         if len(self) + len(new) > self.limit:
             self.clear()
             new = words[:]
         new.sort()
         self.update(zip(new, self.compute(new)))
-        return list(map(self.__getitem__, words))
+        return [self[word] if value is None else value for word, value in zip(words, values)]
 
 
 def shared_length(a: bytes | str, b: bytes | str) -> int:
@@ -42,7 +45,7 @@ def map_words(words: pa.ListArray, memo: Memo, kind: str) -> tuple[np.ndarray, n
     the bytes of its values, which have the numpy type ``kind``.
     """
     coded = words.flatten().dictionary_encode()
-    known = memo.values_of(coded.dictionary.to_pylist())
+    known = memo.values_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
     values = np.frombuffer(b"".join(known), kind)
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // values.itemsize
     starts = np.cumsum(sizes) - sizes
@@ -92,13 +95,17 @@ def byte_kinds(inside: list[str]) -> np.ndarray:
 
 
 def split_words(texts: pa.Array, kinds: np.ndarray) -> pa.ListArray:
-    """Cuts texts before each run of blanks and before each sign that follows an ASCII letter.
+    """Cuts texts before each run of blanks and before each sign that follows an ASCII or accented Latin letter.
 
     The words are UTF-8 with the blanks before them, and lie in the memory of ``texts``.
     """
     _, ends, data = texts.buffers()
     ends = np.frombuffer(ends, np.int32)[texts.offset:texts.offset + len(texts) + 1] if ends else np.zeros(1, np.int32)
-    kind = kinds[np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]]
+    raw = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    kind = kinds[raw]
+    # after this byte come the letters from U+00C0 to U+00FF, and the signs for times and divided by
+    accented = np.flatnonzero(raw[:-1] == 0xC3) + 1
+    kind[accented[(raw[accented] != 0x97) & (raw[accented] != 0xB7)]] = LETTER
     first = np.zeros(len(kind) + 1, bool)
     first[1:-1] = (kind[1:] == BLANK) & (kind[:-1] != BLANK) | (kind[1:] == SIGN) & (kind[:-1] == LETTER)
     first[ends - ends[0]] = True
