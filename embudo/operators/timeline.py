rep_assignment_history: drop repeated reps before ordering a broker's history

Symptom: The query shuffled far more than it read: 288 MB written and 704 MB read for 80 MB of broker activity.
Evidence: Nearly every row got an hourly slot of its own, so all rows were shuffled three times to find where the rep changes, and numbering and closing the periods repeated much of that work.
Fix: One shuffle by broker and week now drops rows that only repeat the rep before them; the remaining ones are put in order as before, and the changes found are stored once for the steps that follow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 547 s, shuffle 3.70 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 4742 -> 1922 s, shuffle 25.70 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 1093 -> 633 s, shuffle 4.09 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embudo.session import materialise
+
 #: Length of a slot, as a unit of ``date_trunc``.
 SLOT = "hour"
 
@@ -23,18 +25,21 @@ def _slotted(df: DataFrame, at: str) -> DataFrame:
     return df.withColumn("_slot", F.date_trunc(SLOT, at))
 
 
-def last_before(df: DataFrame, key: str, at: str, value: Column, out: str, ties: tuple[Column, ...] = (),
+def last_before(df: DataFrame, key: str, at: str, value: Column | str, out: str, ties: tuple[Column, ...] = (),
                 backwards: bool = False) -> DataFrame:
     """Adds ``out``: the last ``value`` that isn't NULL among the key's earlier rows, by ``at`` and then
-    ``ties``. With ``backwards``, the first one among its later rows."""
+    ``ties``. With ``backwards``, the first one among its later rows. A column of ``df`` is best given by
+    name: it isn't shuffled twice then."""
     turn = (lambda c: c.desc()) if backwards else (lambda c: c.asc())
     order = [turn(F.col(at)), *[turn(t) for t in ties]]
     in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
     earlier = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (_slotted(df, at).withColumn("_value", value)
-            .withColumn("_near", F.last("_value", ignorenulls=True).over(earlier))
+    slotted = _slotted(df, at)
+    if not isinstance(value, str):
+        slotted, value = slotted.withColumn("_value", value), "_value"
+    rows = (slotted.withColumn("_near", F.last(value, ignorenulls=True).over(earlier))
             .withColumn("_n", F.row_number().over(in_slot)))
-    slots = rows.groupBy(key, "_slot").agg(F.max_by(F.coalesce("_value", "_near"), "_n").alias("_last"))
+    slots = rows.groupBy(key, "_slot").agg(F.max_by(F.coalesce(value, "_near"), "_n").alias("_last"))
     over_slots = Window.partitionBy(key).orderBy(turn(F.col("_slot"))).rowsBetween(Window.unboundedPreceding, -1)
     carried = slots.select(key, "_slot", F.last("_last", ignorenulls=True).over(over_slots).alias("_far"))
     return (rows.join(carried, [key, "_slot"], "left")
@@ -57,17 +62,25 @@ def running_totals(df: DataFrame, keys: Sequence[str], at: str, totals: dict[str
 
 def changes(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """(key, at, value) wherever a key's value differs from the one before, its first value included.
-    Of several values at one instant the smallest holds."""
-    held = df.groupBy(key, at).agg(F.min(value).alias(value))
-    return (last_before(held, key, at, F.col(value), "_before")
-            .where(F.col("_before").isNull() | (F.col("_before") != F.col(value))).select(key, at, value))
+    Of several values at one instant the smallest holds.
+
+    Most rows only repeat the value before them. Those are dropped within each week of a key, in one shuffle, so
+    that few rows are left to put in order over the whole key. Sorted rows take less room in that shuffle.
+    """
+    in_week = Window.partitionBy(key, "_week").orderBy(F.col(at), F.col(value).asc_nulls_last())
+    earlier = in_week.rowsBetween(Window.unboundedPreceding, -1)
+    differs = F.col("_before").isNull() | (F.col("_before") != F.col(value))
+    held = (df.select(key, at, value, F.date_trunc("week", at).alias("_week")).sortWithinPartitions(key, at)
+            .withColumn("_same", F.lag(at).over(in_week) == F.col(at)).where("_same IS NOT TRUE"))
+    steps = held.withColumn("_before", F.last(value, ignorenulls=True).over(earlier)).where(differs).select(key, at, value)
+    return last_before(steps, key, at, value, "_before").where(differs).select(key, at, value)
 
 
 def periods(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """(key, period, value, valid_from, valid_to): how long each value of a key held. Periods are numbered
     from 1 and leave no gaps; the last one is open (NULL). A value that returns gets a new period."""
-    starts = running_totals(changes(df, key, at, value), [key], at, {"period": F.lit(1)})
-    ended = last_before(starts, key, at, F.col(at), "valid_to", backwards=True)
+    starts = running_totals(materialise(changes(df, key, at, value)), [key], at, {"period": F.lit(1)})
+    ended = last_before(starts, key, at, at, "valid_to", backwards=True)
     return ended.select(key, F.col("period").cast("int").alias("period"), value, F.col(at).alias("valid_from"), "valid_to")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from embudo import jobs
 from embudo.operators.medians import exact_medians
-from embudo.operators.timeline import as_of, last_before, periods
+from embudo.operators.timeline import as_of, changes, last_before, periods
 from embudo.plans import leads, reps
 from embudo.plans import scorecard as sc
 from embudo.sources import SCHEMAS
@@ -76,6 +76,15 @@ def test_timeline_operators_match_a_plain_loop(spark):
     assert [r["at"] for r in first.collect()] == [max(t for k, t, _ in line if k == 0)]
 
 
+def test_changes_over_weeks_ties_and_repeats(spark):
+    week = 24 * 7
+    line = [(1, 0, "b"), (1, 0, "a"), (1, 0, "a"), (1, 1, "a"), (1, week, "a"), (1, 3 * week, "a"), (1, 3 * week + 1, "b"), (1, 4 * week, "b"),
+            (1, 4 * week, "c"), (1, 5 * week, "a"), (2, 5 * week, "a"), (2, 5 * week, "a")]
+    df = spark.createDataFrame([(k, at(h), v) for k, h, v in line], "k int, at timestamp_ntz, v string")
+    assert sorted(rows(changes(df, "k", "at", "v"))) == [(1, at(0), "a"), (1, at(3 * week + 1), "b"), (1, at(5 * week), "a"), (2, at(5 * week), "a")]
+    assert rows(changes(df.limit(0), "k", "at", "v")) == []
+
+
 def test_median_of_large_and_small_groups(spark):
     df = spark.createDataFrame([("odd", v) for v in (5, 1, 9)] + [("even", v) for v in (-30, 4, 7, 100)] + [("ties", 3)] * 4 + [(None, 2)],
                                "g string, v long").selectExpr("struct(g) AS g", "v")
