closing_attribution: store the changes of reps before closings are put in line

Symptom: The query shuffled far more than it read: 381 MB written and 603 MB read for about 80 MB of tables.
Evidence: The search for changes of reps ran twice, once for each side of the join that carries a rep over to later hours, and every activity row went through three shuffles each time.
Fix: The changes found are stored once and both sides read them. Activity rows that only repeat the rep before them are dropped by week first, as rep_assignment_history does since the commit before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 804 s, shuffle 5.89 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 5946 -> 3300 s, shuffle 40.54 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1169 -> 879 s, shuffle 5.87 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -91,10 +91,10 @@ def as_of(df: DataFrame, key: str, at: str, history: DataFrame, value: str) -> D
 
     Both tables are merged into one line per key, so no pairs are formed.
     """
-    known = changes(history, key, at, value).select(key, at, value, F.lit(0).alias("_asked"))
+    known = materialise(changes(history, key, at, value)).select(key, at, value, F.lit(0).alias("_asked"))
     asked = df.where(F.col(key).isNotNull()).select(key, at, F.struct(*df.columns).alias("_row"), F.lit(1).alias("_asked"))
     line = known.unionByName(asked, allowMissingColumns=True)
-    found = last_before(line, key, at, F.col(value), "_held", ties=(F.col("_asked"),)).where("_asked = 1")
+    found = last_before(line, key, at, value, "_held", ties=(F.col("_asked"),)).where("_asked = 1")
     kind = history.schema[value].dataType
     return (found.select("_row.*", F.col("_held").alias(value))
             .unionByName(df.where(F.col(key).isNull()).withColumn(value, F.lit(None).cast(kind))))

@@ -65,3 +65,7 @@ def test_repeated_values_are_shuffled_once(spark):
 
 def test_assignment_periods_read_the_activity_once(spark, sf001):
     assert "FileScan" not in executed(jobs.rep_assignment_history(spark, sf001))
+
+
+def test_closings_are_put_in_line_with_stored_rep_changes(spark, sf001):
+    assert "b_commercial" not in executed(jobs.closing_attribution(spark, sf001))
