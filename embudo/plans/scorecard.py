@@ -173,9 +173,10 @@ def team_figures(funnel_rows: DataFrame) -> DataFrame:
         (F.sum("cierres").cast("double") / F.count(F.lit(1))).alias("promedio_cierres_comercial"))
 
 
-def _broker_ratios_over_rows(funnel_rows: DataFrame) -> DataFrame:
+def with_broker_ratios(funnel_rows: DataFrame) -> DataFrame:
     """Adds the broker ratios to every funnel row with a window over (broker, day): the rows of
-    one broker-day (one per rep, times any fan-out) are few, so the window needs no join back."""
+    one broker-day (one per rep, times any fan-out) are few, so the window needs no join back.
+    Right after :func:`daily_funnel`, which joins on the same columns, it needs no shuffle either."""
     day = Window.partitionBy("broker", "date")
     sums = {c: F.sum(c).over(day) for c in ("clientes", "visitas", "ofertas", "cierres")}
     return funnel_rows.select(
@@ -187,11 +188,11 @@ def _broker_ratios_over_rows(funnel_rows: DataFrame) -> DataFrame:
 def weighted_benchmarks(funnel_rows: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Each funnel row with its broker ratios, team means and ratios, and weighted benchmarks.
 
-    Broker ratios come from a window over the broker-day; team figures are aggregated per rep and
-    day and joined back (small, so broadcast at run time when measured small). A NULL rep never
+    ``funnel_rows`` come with their broker ratios (:func:`with_broker_ratios`); team figures are aggregated
+    per rep and day and joined back (small, so broadcast at run time when measured small). A NULL rep never
     matches its team (plain equality), so its team columns are NULL.
     """
-    w = _broker_ratios_over_rows(funnel_rows).join(team_figures(funnel_rows), ["comercial", "date"], "left")
+    w = funnel_rows.join(team_figures(funnel_rows), ["comercial", "date"], "left")
     return w.select(
         *FUNNEL_COLUMNS, *BROKER_RATIOS, *TEAM_RATIOS, *TEAM_MEANS,
         (F.col("promedio_logs") * settings.weight_logins).alias("P_promedio_logs"),

@@ -20,6 +20,8 @@ def test_scorecard_plan(spark, sf001):
     assert "Python" not in plan and "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
     # after materialising directory and funnel, only the four follow-up sources are scanned raw
     assert plan.count("FileScan parquet") <= 4
+    # broker ratios are stored with the funnel, so its rows aren't shuffled by broker and day again
+    assert "cvr_clientes_visitas_broker" in "".join(line for line in plan.split("\n") if "Scan ExistingRDD" in line)
 
 
 def test_recency_filters_are_pushed_to_the_scan(spark, sf001):
